@@ -156,11 +156,12 @@ def export_wide(games: DataFrame) -> DataFrame:
     def score_text(c: str) -> Column:
         return F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c)
 
-    from pyspark.sql import Window
+    from firstpitch.operators.ordering import with_positions
 
-    order = Window.orderBy("game_date", "home_team", "game_id")
-    return games.select(
-        F.row_number().over(order).cast("int").alias("position"),
+    order = [F.col("game_date").asc(), F.col("home_team").asc(), F.col("game_id").asc()]
+    numbered = with_positions(games, order, position="position")
+    return numbered.select(
+        F.col("position").cast("int").alias("position"),
         "game_id",
         F.date_format("game_date", "yyyy-MM-dd").alias("game_date"),
         "away_team",

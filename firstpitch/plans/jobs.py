@@ -211,3 +211,231 @@ def win_curve(spark: SparkSession, folder: str) -> DataFrame:
 def curve_status(spark: SparkSession, folder: str) -> DataFrame:
     scored = scored_table(spark, folder)
     return RP.curve_status(scored, _report_day(scored))
+
+
+# ---------------------------------------------------------------- landing
+
+# The run date of the daily refresh over the landed tables (the day after the
+# stored table's as-of date) and the last day of landing data, for replays.
+RUN_DATE = __import__("datetime").date(2026, 8, 16)
+LAST_RUN_DATE = __import__("datetime").date(2026, 10, 31)
+
+
+def parsed_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed boxscore page row parsed once per session (no HTML kept)."""
+    from firstpitch.sources.boxscore_html import parse_pages
+
+    return stored(spark, folder, "parsed_pages", lambda: parse_pages(TB.read_table(spark, folder, "boxscore_pages")))
+
+
+def accepted(spark: SparkSession, folder: str) -> DataFrame:
+    from firstpitch.sources.boxscore_html import accepted_pages
+
+    return accepted_pages(parsed_pages(spark, folder))
+
+
+def listings(spark: SparkSession, folder: str) -> DataFrame:
+    from firstpitch.sources.scoreboard import scoreboard_games as parse
+
+    return parse(TB.read_table(spark, folder, "scoreboard_pages"))
+
+
+def scoreboard_games(spark: SparkSession, folder: str) -> DataFrame:
+    return listings(spark, folder)
+
+
+def scoreboard_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    from firstpitch.sources.scoreboard import scoreboard_rejects as rejects
+
+    return rejects(TB.read_table(spark, folder, "scoreboard_pages"))
+
+
+def parse_boxscore_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return accepted(spark, folder).dropDuplicates(["page_id"])
+
+
+def boxscore_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    return (
+        parsed_pages(spark, folder)
+        .filter(F.col("n_team_names") < 2)
+        .select("page_id", "game_id", "game_date", "fetched_at", F.lit("team_names").alias("reason"), "n_team_names")
+        .dropDuplicates(["page_id"])
+    )
+
+
+def duplicate_pages(spark: SparkSession, folder: str) -> DataFrame:
+    from firstpitch.operators.audits import duplicate_pages as dups
+
+    return dups(TB.read_table(spark, folder, "boxscore_pages"))
+
+
+def page_fetch_history(spark: SparkSession, folder: str) -> DataFrame:
+    from firstpitch.operators.audits import page_fetch_history as history
+
+    return history(parsed_pages(spark, folder))
+
+
+def backfill(spark: SparkSession, folder: str) -> DataFrame:
+    return G.backfill_boxscores(accepted(spark, folder))
+
+
+def backfill_boxscores(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the game table from every landed page; writes the game table
+    partitioned by game_date and the rejected pages to a quarantine table."""
+    from firstpitch.plans.refresh import read_game_table, write_game_table, write_quarantine
+    from firstpitch.session import run_folder
+
+    out = run_folder(spark, "backfill_boxscores")
+    write_game_table(backfill(spark, folder), f"{out}/boxscores")
+    write_quarantine(boxscore_rejects(spark, folder), f"{out}/quarantine/boxscore_pages")
+    return read_game_table(spark, f"{out}/boxscores")
+
+
+def late_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    from firstpitch.operators.audits import late_corrections as corrections
+
+    return corrections(stored_games(spark, folder), backfill(spark, folder))
+
+
+def pending_backlog(spark: SparkSession, folder: str, as_of=RUN_DATE) -> DataFrame:
+    from firstpitch.operators.audits import pending_backlog as backlog
+
+    return backlog(stored_games(spark, folder), accepted(spark, folder), as_of)
+
+
+def unfetched_games(spark: SparkSession, folder: str) -> DataFrame:
+    from firstpitch.operators.audits import unfetched_games as unfetched
+
+    return unfetched(listings(spark, folder), accepted(spark, folder))
+
+
+def refetch_urls(spark: SparkSession, folder: str, as_of=RUN_DATE) -> DataFrame:
+    from firstpitch.operators.audits import refetch_urls as urls
+
+    return urls(pending_backlog(spark, folder, as_of), unfetched_games(spark, folder))
+
+
+def refresh_window(spark: SparkSession, folder: str, run_date=RUN_DATE) -> DataFrame:
+    from firstpitch.operators.audits import refresh_window as window
+
+    pages = TB.read_table(spark, folder, "scoreboard_pages")
+    return window(pages.select("page_id", "league", "game_date", "fetched_at"), listings(spark, folder), run_date)
+
+
+def approx_distinct_games_by_date(spark: SparkSession, folder: str) -> DataFrame:
+    from firstpitch.operators.sketches import approx_distinct_games_by_date as approx
+
+    return approx(listings(spark, folder))
+
+
+def approx_probability_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    from firstpitch.operators.sketches import approx_quantiles
+
+    return approx_quantiles(predict_games(spark, folder), "predicted_nrfi_probability")
+
+
+def upsert_boxscores(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the latest parsed fetch of every landed game into the stored
+    table: the stored table is written partitioned by date, then only the
+    touched date partitions are rewritten."""
+    from firstpitch.plans.refresh import read_game_table, upsert_game_table, write_game_table, write_quarantine
+    from firstpitch.session import run_folder
+
+    out = run_folder(spark, "upsert_boxscores")
+    table = f"{out}/boxscores"
+    write_game_table(stored_games(spark, folder), table)
+    write_quarantine(boxscore_rejects(spark, folder), f"{out}/quarantine/boxscore_pages")
+    upsert_game_table(spark, table, backfill(spark, folder), f"{out}/staging")
+    return read_game_table(spark, table)
+
+
+def daily_refresh(spark: SparkSession, folder: str, run_date=RUN_DATE) -> DataFrame:
+    """The daily run: parse the window's scoreboard fetches, upsert the
+    window's landed pages, rewrite predictions and results, and fail unless
+    every output is present and non-empty."""
+    from firstpitch.plans.refresh import run_daily_refresh
+    from firstpitch.session import run_folder
+
+    out = run_folder(spark, "daily_refresh")
+    write_boxscores = stored_games(spark, folder)
+    return run_daily_refresh(
+        spark,
+        out,
+        start_games=write_boxscores,
+        accepted=accepted(spark, folder),
+        rejects=boxscore_rejects(spark, folder),
+        scoreboard=TB.read_table(spark, folder, "scoreboard_pages"),
+        snapshot=snapshot(spark, folder),
+        run_date=run_date,
+    )
+
+
+def replay_daily_refresh(spark: SparkSession, folder: str, first_run=RUN_DATE, last_run=LAST_RUN_DATE) -> DataFrame:
+    """Replay the daily run for every run date in order, each building on the
+    last. Every day's batch is kept (partitioned by run date), so the table of
+    any finished day can be rebuilt and a stopped replay resumed."""
+    from firstpitch.plans.refresh import daily_batches, replay, write_quarantine
+    from firstpitch.session import run_folder
+
+    out = run_folder(spark, "replay_daily_refresh")
+    write_quarantine(boxscore_rejects(spark, folder), f"{out}/quarantine/boxscore_pages")
+    daily_batches(accepted(spark, folder), first_run, last_run).write.partitionBy("run_date").parquet(f"{out}/batches")
+    batches = spark.read.parquet(f"{out}/batches")
+    return replay(stored_games(spark, folder), batches)
+
+
+def export_boxscores_wide(spark: SparkSession, folder: str) -> DataFrame:
+    """The merged game table in the original wide text layout; also written
+    as one CSV file with the original header names."""
+    from firstpitch.sources.sinks import write_wide_csv
+    from firstpitch.session import run_folder
+
+    wide = G.export_wide(upsert_boxscores(spark, folder))
+    write_wide_csv(wide, f"{run_folder(spark, 'export_boxscores_wide')}/boxscores_csv")
+    return wide
+
+
+def table_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the run's three outputs (merged games, matchup predictions,
+    settled results) and check each exists and is not empty."""
+    from firstpitch.operators import rates as rates_ops
+    from firstpitch.plans.refresh import output_health
+    from firstpitch.session import run_folder
+
+    out = run_folder(spark, "table_health")
+    games = upsert_boxscores(spark, folder)
+    preds = rates_ops.predict_matchups(games, snapshot(spark, folder))
+    preds.write.parquet(f"{out}/predictions")
+    preds = spark.read.parquet(f"{out}/predictions")
+    RS.settle(preds, games).write.parquet(f"{out}/results")
+    games.write.parquet(f"{out}/boxscores")
+    return output_health(
+        spark, {"boxscores": f"{out}/boxscores", "predictions": f"{out}/predictions", "results": f"{out}/results"}
+    )
+
+
+# ---------------------------------------------------------------- starters
+
+
+def normalize_starters(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed starter grids -> one row per projected start; also writes the
+    starters table."""
+    from firstpitch.session import run_folder
+    from firstpitch.sources.starter_grid import normalize_starters as normalize
+
+    starters = normalize(TB.read_table(spark, folder, "starter_grids"))
+    path = f"{run_folder(spark, 'normalize_starters')}/starters"
+    starters.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def starter_grid_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    from firstpitch.sources.starter_grid import starter_grid_blocks as blocks
+
+    return blocks(TB.read_table(spark, folder, "starter_grids"))
+
+
+def starter_grid_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    from firstpitch.sources.starter_grid import starter_grid_rejects as rejects
+
+    return rejects(TB.read_table(spark, folder, "starter_grids"))

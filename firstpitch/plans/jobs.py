@@ -225,7 +225,7 @@ def parsed_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed boxscore page row parsed once per session (no HTML kept)."""
     from firstpitch.sources.boxscore_html import parse_pages
 
-    return stored(spark, folder, "parsed_pages", lambda: parse_pages(TB.read_table(spark, folder, "boxscore_pages")))
+    return stored(spark, folder, "parsed_pages", lambda: parse_pages(TB.read_pages(spark, folder)))
 
 
 def accepted(spark: SparkSession, folder: str) -> DataFrame:
@@ -266,7 +266,7 @@ def boxscore_rejects(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_pages(spark: SparkSession, folder: str) -> DataFrame:
     from firstpitch.operators.audits import duplicate_pages as dups
 
-    return dups(TB.read_table(spark, folder, "boxscore_pages"))
+    return dups(TB.read_table(spark, folder, "boxscore_pages").select("page_id", "game_id"))
 
 
 def page_fetch_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -109,6 +109,30 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-spread a scan over the cluster when it yields fewer partitions
+    than there are cores (one large file, one row group). A landing folder
+    of many files is left as the scan splits it, so raw documents are not
+    shuffled at scale."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, key)
+    return df
+
+
+def read_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed boxscore pages, spread for parsing (see ``spread``)."""
+    return spread(read_table(spark, folder, "boxscore_pages"), "page_id")
+
+
+def cluster_by_date(df: DataFrame) -> DataFrame:
+    """Range-cluster rows on (game_date, game_id) before a write partitioned by
+    date: each task writes a run of dates, and a large date is split over
+    several tasks by game id."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, "game_date", "game_id")
+
+
 def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The stored team snapshot; NaN rates become NULL so they never sort above
     every number."""

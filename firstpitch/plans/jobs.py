@@ -5,6 +5,8 @@ boxscores, boxscore_pages, scoreboard_pages, starter_grids, team_snapshot.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -217,8 +219,8 @@ def curve_status(spark: SparkSession, folder: str) -> DataFrame:
 
 # The run date of the daily refresh over the landed tables (the day after the
 # stored table's as-of date) and the last day of landing data, for replays.
-RUN_DATE = __import__("datetime").date(2026, 8, 16)
-LAST_RUN_DATE = __import__("datetime").date(2026, 10, 31)
+RUN_DATE = _dt.date(2026, 8, 16)
+LAST_RUN_DATE = _dt.date(2026, 10, 31)
 
 
 def parsed_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -356,14 +358,27 @@ def daily_refresh(spark: SparkSession, folder: str, run_date=RUN_DATE) -> DataFr
     from firstpitch.plans.refresh import run_daily_refresh
     from firstpitch.session import run_folder
 
+    from firstpitch.operators.audits import window_dates
+    from firstpitch.sources.boxscore_html import accepted_pages, parse_pages
+
     out = run_folder(spark, "daily_refresh")
-    write_boxscores = stored_games(spark, folder)
+    start, end = window_dates(run_date)
+    cutoff = _dt.datetime.combine(run_date + _dt.timedelta(days=1), _dt.time())
+    window_pages = TB.read_pages(spark, folder).filter(
+        (F.col("game_date") >= F.lit(start)) & (F.col("game_date") <= F.lit(end)) & (F.col("fetched_at") < F.lit(cutoff))
+    )
+    parsed = parse_pages(window_pages)
+    parsed.write.parquet(f"{out}/parsed_pages")
+    parsed = spark.read.parquet(f"{out}/parsed_pages")
+    rejects = parsed.filter(F.col("n_team_names") < 2).select(
+        "page_id", "game_id", "game_date", "fetched_at", F.lit("team_names").alias("reason"), "n_team_names"
+    ).dropDuplicates(["page_id"])
     return run_daily_refresh(
         spark,
         out,
-        start_games=write_boxscores,
-        accepted=accepted(spark, folder),
-        rejects=boxscore_rejects(spark, folder),
+        start_games=stored_games(spark, folder),
+        accepted=accepted_pages(parsed),
+        rejects=rejects,
         scoreboard=TB.read_table(spark, folder, "scoreboard_pages"),
         snapshot=snapshot(spark, folder),
         run_date=run_date,

@@ -29,7 +29,7 @@ from firstpitch.operators import games as G
 from firstpitch.operators import rates as RT
 from firstpitch.operators import results as RS
 from firstpitch.sources.boxscore_html import accepted_pages, parse_pages
-from firstpitch.sources.tables import BOXSCORE_PAGES, GAME_COLUMNS, cluster_by_date
+from firstpitch.sources.tables import BOXSCORE_PAGES, GAME_COLUMNS, cluster_by_date, spread
 from firstpitch.streaming.sources import landed_stream, run_available
 from firstpitch.streaming.tables import exists, overwrite_partitions, stage
 
@@ -99,7 +99,7 @@ class RefreshStream:
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         work = f"{self.out}/staging/batch={batch_id}"
-        parsed = stage(parse_pages(batch), f"{work}/parsed")
+        parsed = stage(parse_pages(spread(batch, "page_id")), f"{work}/parsed")
         parsed.filter(F.col("n_team_names") < 2).select(
             "page_id", "game_id", "game_date", "fetched_at", F.lit("team_names").alias("reason"), "n_team_names"
         ).write.mode("overwrite").parquet(f"{self.out}/quarantine/batch={batch_id}")

@@ -47,16 +47,28 @@ def logistic(n_train: int, max_iter: int = 1000) -> LogisticRegression:
 
 def forest(seed: int = SEED) -> RandomForestClassifier:
     """100 bootstrapped trees, sqrt of the features per split, as deep as MLlib
-    allows (30)."""
+    allows (30). Node ids are cached (and checkpointed every 10 levels into
+    the checkpoint folder) and node statistics get a larger aggregation
+    budget, so deep trees need fewer passes over the data."""
     return RandomForestClassifier(
-        numTrees=100, featureSubsetStrategy="sqrt", maxDepth=30, bootstrap=True, subsamplingRate=1.0, seed=seed
+        numTrees=100,
+        featureSubsetStrategy="sqrt",
+        maxDepth=30,
+        bootstrap=True,
+        subsamplingRate=1.0,
+        seed=seed,
+        cacheNodeIds=True,
+        maxMemoryInMB=1024,
+        checkpointInterval=10,
     )
 
 
 def boosted(seed: int = SEED) -> GBTClassifier:
     """100 rounds of log-loss boosting, rate 0.1, at least 20 rows per leaf;
     depth 4 keeps every tree within 31 leaves (16 at most)."""
-    return GBTClassifier(maxIter=100, stepSize=0.1, maxDepth=4, minInstancesPerNode=20, seed=seed)
+    return GBTClassifier(
+        maxIter=100, stepSize=0.1, maxDepth=4, minInstancesPerNode=20, seed=seed, cacheNodeIds=True, checkpointInterval=10
+    )
 
 
 def fit(train: DataFrame, estimator, label: str = "nrfi_hit") -> PipelineModel:

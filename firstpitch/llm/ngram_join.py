@@ -40,6 +40,8 @@ from firstpitch.llm.shingles import mixed, shingle_sets
 #: Ratio of a size band's upper to its lower limit when buckets are cut, and in tiles.
 BAND = 1.45
 TILE = 512
+#: Ids to send to every executor at most, 16 bytes each; more are joined by a shuffle.
+MOST_IDS = 500_000
 
 
 def _band(n: int) -> int:
@@ -148,57 +150,59 @@ def _tile_links(members: DataFrame, pairs: DataFrame, percent: int) -> DataFrame
     """Compare the given pairs of tiles. Small blocks share a task's call."""
     first = pairs.select("block", F.col("t1").alias("tile"), "task", F.when(F.col("t1") == F.col("t2"), 3).otherwise(1).alias("side"))
     second = pairs.filter("t1 != t2").select("block", F.col("t2").alias("tile"), "task", F.lit(2).alias("side"))
-    dealt = members.join(first.unionByName(second), ["block", "tile"]).select("task", "block", "id", "shingles", "side")
+    dealt = members.join(small(first.unionByName(second)), ["block", "tile"]).select("task", "block", "id", "shingles", "side")
     return dealt.groupBy("task").applyInPandas(_compare(percent), "a long, b long")
 
 
 def _tiled(docs: DataFrame, blocks: DataFrame, size: int, percent: int, key: str, text: str) -> DataFrame:
     """The classes of all blocks with their shingles, dealt into tiles."""
-    texts = docs.select(F.col(f"`{key}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text")).join(small(blocks.select("id"), 1_000_000), "id", "left_semi")
-    sets = texts.mapInArrow(_sets(size), "id long, shingles binary").dropDuplicates(["id"])
-    band = F.floor(F.log(F.length("shingles") / 8) / math.log(100 / percent) + 1e-9).cast("int")
-    banded = sets.join(blocks, "id").withColumn("band", band)
     counts = blocks.groupBy("block").agg(F.ceil(F.count("*") / TILE).alias("tiles"))
+    placed = durable(blocks.join(counts, "block"))
+    texts = docs.select(F.col(f"`{key}`").cast("long").alias("id"), F.col(f"`{text}`").cast("string").alias("text"))
+    texts = texts.join(small(placed.select("id"), MOST_IDS), "id", "left_semi")
+    sets = texts.mapInArrow(_sets(size), "id long, shingles binary").join(small(placed, MOST_IDS), "id")
+    band = F.floor(F.log(F.length("shingles") / 8) / math.log(100 / percent) + 1e-9).cast("int")
     # A block that fits one tile is one; others are cut by band, and each band by hash.
     part = F.when(F.col("tiles") == 1, F.lit(0)).otherwise(F.pmod(F.xxhash64("id"), F.col("tiles")))
-    tile = F.struct(F.when(F.col("tiles") == 1, F.lit(0)).otherwise(F.col("band")).alias("band"), part.cast("long").alias("part"))
-    return banded.join(counts, "block").withColumn("tile", tile).drop("band", "tiles")
-
-
-def linked_pairs(docs: DataFrame, classes: DataFrame, size: int, percent: int, key: str, text: str) -> DataFrame:
-    """Links between classes that connect all those with linked texts."""
-    buckets = classes.select(F.col("doc").alias("id"), F.explode("buckets").alias("bucket"))
-    shared = durable(
-        buckets.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("n")).filter("low < high")
-    )
-    crowded = shared.filter("n > 2").select("bucket", "low")
-    more = buckets.join(small(crowded, 500_000), "bucket").select("low", F.col("id").alias("high"))
-    blocks = durable(components(shared.select("low", "high").unionByName(more), "low", "high").withColumnRenamed("component", "block"))
-    members = durable(_tiled(docs, blocks, size, percent, key, text))
+    tile = F.struct(F.when(F.col("tiles") == 1, F.lit(0)).otherwise(band).alias("band"), part.cast("long").alias("part"))
+    return sets.filter(F.length("shingles") > 0).withColumn("tile", tile).drop("tiles")
+
 
-    tiles = durable(members.groupBy("block", "tile").agg(F.count("*").alias("n")))
+def candidate_blocks(described: DataFrame) -> DataFrame:
+    """(set1, block): sets that share a bucket, directly or through others."""
+    buckets = described.select("set1", F.explode("buckets").alias("bucket"))
+    shared = buckets.groupBy("bucket").agg(F.min("set1").alias("low"), F.max("set1").alias("high"), F.count("*").alias("n"))
+    shared = durable(shared.filter("low < high"))
+    crowded = small(shared.filter("n > 2").select("bucket", "low"), MOST_IDS)
+    more = buckets.join(crowded, "bucket").select("low", F.col("set1").alias("high"))
+    links = shared.select("low", "high").unionByName(more)
+    return components(links, "low", "high").select(F.col("id").alias("set1"), F.col("component").alias("block"))
+
+
+def linked_pairs(docs: DataFrame, blocks: DataFrame, size: int, percent: int, key: str, text: str) -> DataFrame:
+    """Links that connect all classes with linked texts, from (id, block)."""
+    members = durable(_tiled(docs, blocks, size, percent, key, text))
+    tiles = durable(members.select("block", "tile").distinct())
     one, two = tiles.select("block", F.col("tile").alias("t1")), tiles.select("block", F.col("tile").alias("t2"))
     near = (F.col("t2.band") - F.col("t1.band")).isin(0, 1) & (F.col("t1") <= F.col("t2"))
-    pairs = one.join(two, "block").filter(near)
     pivot = tiles.groupBy("block", F.col("tile.band").alias("band")).agg(F.min("tile.part").alias("part"))
     pivot = pivot.select("block", F.struct("band", "part").alias("t1"), F.lit(True).alias("first"))
-    pivots = pairs.join(pivot, ["block", "t1"], "left")
-    alone = F.pmod(F.xxhash64("block"), F.lit(4096))
-    task = F.when((F.col("t1.band") == 0) & (F.col("t2.band") == 0), alone).otherwise(F.xxhash64("block", "t1", "t2"))
-    pivots = pivots.withColumn("task", task)
-    found = durable(_tile_links(members, pivots.filter("first"), percent))
+    whole = (F.col("t1.band") == 0) & (F.col("t2.band") == 0)
+    task = F.when(whole, F.pmod(F.xxhash64("block"), F.lit(4096))).otherwise(F.xxhash64("block", "t1", "t2"))
+    pairs = durable(one.join(two, "block").filter(near).join(pivot, ["block", "t1"], "left").withColumn("task", task))
+    found = durable(_tile_links(members, pairs.filter("first"), percent))
 
-    rest = pivots.filter("first is null")
+    rest = pairs.filter("first is null")
     if rest.isEmpty():
         return found
     # Tiles that a first comparison has joined into one group need no other.
-    groups = members.join(components(found), "id", "left").groupBy("block", "tile").agg(
-        F.min(F.coalesce("component", "id")).alias("g1"), F.max(F.coalesce("component", "id")).alias("g2")
-    )
-    one = groups.select("block", F.col("tile").alias("t1"), F.col("g1").alias("a1"), F.col("g2").alias("a2"))
-    two = groups.select("block", F.col("tile").alias("t2"), F.col("g1").alias("b1"), F.col("g2").alias("b2"))
+    group = F.coalesce("component", "id")
+    groups = members.select("id", "block", "tile").join(components(found), "id", "left").groupBy("block", "tile")
+    groups = durable(groups.agg(F.min(group).alias("low"), F.max(group).alias("high")))
+    one = groups.select("block", F.col("tile").alias("t1"), F.col("low").alias("a1"), F.col("high").alias("a2"))
+    two = groups.select("block", F.col("tile").alias("t2"), F.col("low").alias("b1"), F.col("high").alias("b2"))
     open_pairs = rest.join(one, ["block", "t1"]).join(two, ["block", "t2"]).filter("not (a1 = a2 and a1 = b1 and b1 = b2)")
-    return found.unionByName(_tile_links(members, open_pairs.select("block", "t1", "t2", "task"), percent))
+    return found.unionByName(_tile_links(members, durable(open_pairs.select("block", "t1", "t2", "task")), percent))
 
 
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -206,18 +210,17 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, key: str =
     and the smallest key reachable over links of at least ``percent`` percent."""
     given = docs.select(F.col(f"`{key}`").cast("long").alias("doc"), F.col(f"`{text}`").cast("string").alias("text"))
     described = durable(given.mapInArrow(_describe(size, percent), "doc long, n long, set1 long, set2 long, buckets array<long>"))
+    light = described.select("doc", "n", "set1", "set2")
     same = ["n", "set1", "set2"]
-    classes = durable(described.filter("n > 0 and doc is not null").groupBy(*same).agg(F.min("doc").alias("class")))
-    chosen = described.filter(F.size("buckets") > 0).join(classes.select(F.col("class").alias("doc"), *same), ["doc", *same], "left_semi")
-    links = linked_pairs(docs, chosen.dropDuplicates(["doc"]), size, percent, key, text)
-    named = classes.join(components(links).withColumnRenamed("id", "class"), "class", "left")
-    named = named.select(*[F.col(c).alias(f"_{c}") for c in same], F.coalesce("component", "class").alias("component_id"))
-    matching = (F.col("n") == F.col("_n")) & (F.col("set1") == F.col("_set1")) & (F.col("set2") == F.col("_set2"))
-    return described.join(named, matching, "left").select("doc", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc").alias("component_id"))
+    classes = durable(light.filter("n > 0 and doc is not null").groupBy(*same).agg(F.min("doc").alias("class")))
+    blocks = durable(classes.select("set1", F.col("class").alias("id")).join(candidate_blocks(described), "set1").select("id", "block"))
+    links = components(linked_pairs(docs, blocks, size, percent, key, text)).withColumnRenamed("id", "class")
+    named = classes.join(links, "class", "left").select(*same, F.coalesce("component", "class").alias("component_id"))
+    return light.join(named, same, "left").select("doc", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc").alias("component_id"))
 
 
 def one_of_each(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one document of each group: the one with the smallest key."""
     groups = similar_groups(docs, size, percent, key, text)
     dropped = durable(groups.filter("component_id != doc").select(F.col("doc").alias("_doc")).distinct())
-    return docs.join(small(dropped, 1_000_000), F.col(f"`{key}`").cast("long") == F.col("_doc"), "left_anti")
+    return docs.join(small(dropped, MOST_IDS), F.col(f"`{key}`").cast("long") == F.col("_doc"), "left_anti")

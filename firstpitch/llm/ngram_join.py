@@ -2,7 +2,7 @@
 threshold, exactly, and name the groups that the links form.
 
 1. Texts with equal sets become one class.
-2. Sets are cut into buckets by hash value, one more than can differ between two
+2. Sets are cut into buckets by hash value, more than can differ between two
    linked sets of a size band. Linked sets therefore share a whole bucket, and
    classes that share none are never compared. Shared buckets connect classes
    into blocks.
@@ -26,11 +26,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firstpitch.llm.components import components
@@ -48,47 +49,68 @@ def _band(n: int) -> int:
     return int(math.log(n) / math.log(BAND) + 1e-9)
 
 
+@lru_cache(10_000)
+def _cut(band: int, percent: int) -> tuple[int, np.ndarray]:
+    """How many shingles linked sets of a band can differ in, and the limits of
+    its buckets: enough for more full ones than that in nearly every set."""
+    top = math.ceil(BAND ** (band + 1)) + 1
+    differ = 2 * top * (100 - percent) // (100 + percent)
+    least, count = BAND**band * percent / 100, differ + 2
+    while count < 1.3 * differ + 3 and (empty := count * math.exp(-least / count)) + 4 * math.sqrt(empty) >= count - differ:
+        count += 1
+    return differ, np.arange(1, count, dtype=np.uint64) * np.uint64(2**64 // count)
+
+
 def bucket_hashes(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Hashes of the buckets that a linked set must share one of.
 
-    In a band all sets are below ``top`` shingles, and linked ones differ in at
-    most ``differ`` of them. With two buckets more, two are equal; a set with two
-    empty ones or more also reports these in pairs, as equal ones may be empty.
+    Two linked sets have at least two equal buckets. If a set has more full
+    buckets than can differ, a full one is among the equal ones. Should both have
+    too few, the equal ones may all be empty: such sets also report their empty
+    buckets, in pairs.
     """
     n, found = len(shingles), []
     for band in {_band(n), _band(max(n, n * 100 // percent))} if n else ():
-        top = math.ceil(BAND ** (band + 1)) + 1
-        differ = 2 * top * (100 - percent) // (100 + percent)
+        differ, limits = _cut(band, percent)
         if differ == 0:
             continue  # only equal sets are linked
-        count = differ + 2
-        bounds = np.arange(1, count, dtype=np.uint64) * np.uint64(2**64 // count)
-        cuts = np.concatenate([[0], np.searchsorted(shingles, bounds), [n]])
+        cuts = np.concatenate([[0], np.searchsorted(shingles, limits), [n]])
         sums = np.concatenate([[np.uint64(0)], np.cumsum(mixed(shingles))])
-        label = np.uint64(band << 32) + np.arange(count, dtype=np.uint64)
+        label = np.uint64(band << 32) + np.arange(len(cuts) - 1, dtype=np.uint64)
         full = cuts[1:] > cuts[:-1]
         found.append(mixed((sums[cuts[1:]] - sums[cuts[:-1]])[full] + mixed(label[full] + np.uint64(1))))
-        empty = label[~full]
-        for i, one in enumerate(empty.tolist()):
-            found.append(mixed(mixed(empty[i + 1 :]) + np.uint64(one * 2 + 1)))
+        if full.sum() <= differ:
+            empty = label[~full]
+            for i, one in enumerate(empty.tolist()):
+                found.append(mixed(mixed(empty[i + 1 :]) + np.uint64(one * 2 + 1)))
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
-def _describe(size: int, percent: int):
-    schema = pa.schema([("doc", pa.int64()), ("n", pa.int64()), ("set1", pa.int64()), ("set2", pa.int64()), ("buckets", pa.list_(pa.int64()))])
+def _names(s: np.ndarray) -> tuple[int, int]:
+    """Two independent hashes of a whole set."""
+    return mixed(s).sum(dtype=np.uint64), mixed(s ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64)
+
+
+def _describe(size: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(len(s), *_names(s)) for s in shingle_sets(batch.column(1), size)]
+            columns = np.array(rows, np.uint64).reshape(-1, 3).view(np.int64).T
+            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, columns)], names=["doc", "n", "set1", "set2"])
+
+    return run
+
 
+def _buckets(size: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()  # copies within a task are sent once
         for batch in batches:
-            sizes, sums, buckets = [], [], []
             for s in shingle_sets(batch.column(1), size):
-                sizes.append(len(s))
-                sums.append((mixed(s).sum(dtype=np.uint64), mixed(s ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64)))
-                buckets.append(bucket_hashes(s, percent).view(np.int64))
-            ends = np.cumsum([0, *map(len, buckets)])
-            flat = np.concatenate([np.zeros(0, np.int64), *buckets])
-            both = np.array(sums, np.uint64).reshape(-1, 2).view(np.int64)
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(both[:, 0]), pa.array(both[:, 1]), lists], schema=schema)
+                name = _names(s)[0]
+                if len(s) and name not in seen:
+                    seen.add(name)
+                    buckets = bucket_hashes(s, percent).view(np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(buckets), pa.array(np.full(len(buckets), name).view(np.int64))], names=["bucket", "set1"])
 
     return run
 
@@ -168,15 +190,13 @@ def _tiled(docs: DataFrame, blocks: DataFrame, size: int, percent: int, key: str
     return sets.filter(F.length("shingles") > 0).withColumn("tile", tile).drop("tiles")
 
 
-def candidate_blocks(described: DataFrame) -> DataFrame:
-    """(set1, block): sets that share a bucket, directly or through others."""
-    buckets = described.select("set1", F.explode("buckets").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.min("set1").alias("low"), F.max("set1").alias("high"), F.count("*").alias("n"))
-    shared = durable(shared.filter("low < high"))
-    crowded = small(shared.filter("n > 2").select("bucket", "low"), MOST_IDS)
-    more = buckets.join(crowded, "bucket").select("low", F.col("set1").alias("high"))
-    links = shared.select("low", "high").unionByName(more)
-    return components(links, "low", "high").select(F.col("id").alias("set1"), F.col("component").alias("block"))
+def candidate_blocks(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """(set1, block): sets that share a bucket, directly or through others. Each
+    bucket links its sets in a row, so that they move once and are never paired."""
+    buckets = texts.mapInArrow(_buckets(size, percent), "bucket long, set1 long")
+    before = F.lag("set1").over(Window.partitionBy("bucket").orderBy("set1"))
+    links = buckets.select("set1", before.alias("before")).filter("before != set1")
+    return components(links, "before", "set1").select(F.col("id").alias("set1"), F.col("component").alias("block"))
 
 
 def linked_pairs(docs: DataFrame, blocks: DataFrame, size: int, percent: int, key: str, text: str) -> DataFrame:
@@ -209,14 +229,13 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, key: str =
     """(doc, n_shingles, component_id) for every row: the size of its shingle set
     and the smallest key reachable over links of at least ``percent`` percent."""
     given = docs.select(F.col(f"`{key}`").cast("long").alias("doc"), F.col(f"`{text}`").cast("string").alias("text"))
-    described = durable(given.mapInArrow(_describe(size, percent), "doc long, n long, set1 long, set2 long, buckets array<long>"))
-    light = described.select("doc", "n", "set1", "set2")
+    described = durable(given.mapInArrow(_describe(size), "doc long, n long, set1 long, set2 long"))
     same = ["n", "set1", "set2"]
-    classes = durable(light.filter("n > 0 and doc is not null").groupBy(*same).agg(F.min("doc").alias("class")))
-    blocks = durable(classes.select("set1", F.col("class").alias("id")).join(candidate_blocks(described), "set1").select("id", "block"))
+    classes = durable(described.filter("n > 0 and doc is not null").groupBy(*same).agg(F.min("doc").alias("class")))
+    blocks = durable(classes.select("set1", F.col("class").alias("id")).join(candidate_blocks(given, size, percent), "set1").select("id", "block"))
     links = components(linked_pairs(docs, blocks, size, percent, key, text)).withColumnRenamed("id", "class")
     named = classes.join(links, "class", "left").select(*same, F.coalesce("component", "class").alias("component_id"))
-    return light.join(named, same, "left").select("doc", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc").alias("component_id"))
+    return described.join(named, same, "left").select("doc", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc").alias("component_id"))
 
 
 def one_of_each(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:

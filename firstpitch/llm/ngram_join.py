@@ -3,8 +3,8 @@ threshold, exactly, and name the groups that the links form.
 
 1. Texts with equal sets become one class.
 2. Sets are cut into buckets by hash value, more than can differ between two
-   linked sets of a size band. Linked sets therefore share a whole bucket, and
-   classes that share none are never compared. Shared buckets connect classes
+   linked sets of a size band. Linked sets therefore share whole buckets, and
+   classes that share too few are never compared. Shared buckets connect classes
    into blocks.
 3. In a block, classes lie in tiles by size band; only tiles of the same or the
    next band can hold links. Within a pair of tiles hashed bitmaps come first:
@@ -61,15 +61,16 @@ def _cut(band: int, percent: int) -> tuple[int, np.ndarray]:
     return differ, np.arange(1, count, dtype=np.uint64) * np.uint64(2**64 // count)
 
 
-def bucket_hashes(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of the buckets that a linked set must share one of.
+def bucket_hashes(shingles: np.ndarray, percent: int) -> dict[int, np.ndarray]:
+    """Hashes of a set's buckets for each size band that it can have links in. The
+    key's upper half is the band, its lower half how many of the buckets any set
+    linked there must have as well.
 
-    Two linked sets have at least two equal buckets. If a set has more full
-    buckets than can differ, a full one is among the equal ones. Should both have
-    too few, the equal ones may all be empty: such sets also report their empty
-    buckets, in pairs.
+    Of a set's full buckets, all but those that can differ are equal in a linked
+    set. Should neither have more full ones than that, the equal ones may all be
+    empty: there are at least two, so such sets also report pairs of empty ones.
     """
-    n, found = len(shingles), []
+    n, found = len(shingles), {}
     for band in {_band(n), _band(max(n, n * 100 // percent))} if n else ():
         differ, limits = _cut(band, percent)
         if differ == 0:
@@ -78,12 +79,13 @@ def bucket_hashes(shingles: np.ndarray, percent: int) -> np.ndarray:
         sums = np.concatenate([[np.uint64(0)], np.cumsum(mixed(shingles))])
         label = np.uint64(band << 32) + np.arange(len(cuts) - 1, dtype=np.uint64)
         full = cuts[1:] > cuts[:-1]
-        found.append(mixed((sums[cuts[1:]] - sums[cuts[:-1]])[full] + mixed(label[full] + np.uint64(1))))
-        if full.sum() <= differ:
+        hashes = [mixed((sums[cuts[1:]] - sums[cuts[:-1]])[full] + mixed(label[full] + np.uint64(1)))]
+        least = int(full.sum()) - differ
+        if least <= 0:
             empty = label[~full]
-            for i, one in enumerate(empty.tolist()):
-                found.append(mixed(mixed(empty[i + 1 :]) + np.uint64(one * 2 + 1)))
-    return np.concatenate(found) if found else np.zeros(0, np.uint64)
+            hashes += [mixed(mixed(empty[i + 1 :]) + np.uint64(one * 2 + 1)) for i, one in enumerate(empty.tolist())]
+        found[band << 32 | max(least, 1)] = np.concatenate(hashes)
+    return found
 
 
 def _names(s: np.ndarray) -> tuple[int, int]:
@@ -109,8 +111,9 @@ def _buckets(size: int, percent: int):
                 name = _names(s)[0]
                 if len(s) and name not in seen:
                     seen.add(name)
-                    buckets = bucket_hashes(s, percent).view(np.int64)
-                    yield pa.RecordBatch.from_arrays([pa.array(buckets), pa.array(np.full(len(buckets), name).view(np.int64))], names=["bucket", "set1"])
+                    for level, buckets in bucket_hashes(s, percent).items():
+                        same = np.full(len(buckets), name).view(np.int64), np.full(len(buckets), level)
+                        yield pa.RecordBatch.from_arrays([pa.array(buckets.view(np.int64)), *map(pa.array, same)], names=["bucket", "set1", "level"])
 
     return run
 
@@ -191,11 +194,19 @@ def _tiled(docs: DataFrame, blocks: DataFrame, size: int, percent: int, key: str
 
 
 def candidate_blocks(texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """(set1, block): sets that share a bucket, directly or through others. Each
-    bucket links its sets in a row, so that they move once and are never paired."""
-    buckets = texts.mapInArrow(_buckets(size, percent), "bucket long, set1 long")
-    before = F.lag("set1").over(Window.partitionBy("bucket").orderBy("set1"))
-    links = buckets.select("set1", before.alias("before")).filter("before != set1")
+    """(set1, block): sets that share a bucket, directly or through others. Sets
+    that share fewer than any link needs, such as those with a passage in common,
+    are left out. Each bucket links its sets in a row; they are never paired."""
+    buckets = texts.mapInArrow(_buckets(size, percent), "bucket long, set1 long, level long")
+    everyone = Window.partitionBy("bucket")
+    before = F.lag("set1").over(everyone.orderBy("set1"))
+    marked = buckets.select(
+        "*", F.min("set1").over(everyone).alias("low"), F.max("set1").over(everyone).alias("high"), before.alias("before")
+    )
+    shared = durable(marked.filter("low < high and (before is null or before < set1)").select("bucket", "set1", "level"))
+    enough = shared.groupBy("set1", "level").agg(F.count("*").alias("n")).filter("n >= (level & 4294967295)").drop("n")
+    kept = shared.join(enough, ["set1", "level"], "left_semi")
+    links = kept.select("set1", before.alias("before")).filter("before is not null")
     return components(links, "before", "set1").select(F.col("id").alias("set1"), F.col("component").alias("block"))
 
 

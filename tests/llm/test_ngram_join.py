@@ -55,7 +55,7 @@ def test_groups_match_all_pairs(spark, monkeypatch, size, percent, tile):
     assert found == groups(texts, size, percent)
 
 
-def test_linked_sets_share_a_bucket():
+def test_linked_sets_share_enough_buckets():
     dice = np.random.default_rng(1)
     for n in (5, 9, 10, 14, 20, 33, 80, 300, 2000):
         for percent in (80, 90):
@@ -65,7 +65,10 @@ def test_linked_sets_share_a_bucket():
                 new = (n - gone) * 100 // percent - n
                 two = np.concatenate([one[gone:], dice.integers(0, 2**64, max(new, 0), dtype=np.uint64)])
                 if 100 * (n - gone) >= percent * len(np.union1d(one, two)) and set(one) != set(two):
-                    assert set(bucket_hashes(np.sort(one), percent)) & set(bucket_hashes(np.sort(two), percent))
+                    a, b = bucket_hashes(np.sort(one), percent), bucket_hashes(np.sort(two), percent)
+                    bands = {k >> 32: (k & 0xFFFFFFFF, set(v)) for k, v in b.items()}
+                    shared = [(len(set(v) & bands[k >> 32][1]), k & 0xFFFFFFFF, bands[k >> 32][0]) for k, v in a.items() if k >> 32 in bands]
+                    assert any(n >= max(least) for n, *least in shared)
 
 
 def test_one_document_of_each_group_stays(spark):

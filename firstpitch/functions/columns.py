@@ -142,8 +142,8 @@ def pick_result(prediction) -> Column:
 
 
 def record_text(wins, losses, win_pct) -> Column:
-    """'<w> Wins / <l> Losses (<pct, 2 decimals>% Win Rate)'."""
-    return F.format_string("%d Wins / %d Losses (%.2f%% Win Rate)", _c(wins), _c(losses), _c(win_pct))
+    """'<w> Wins / <l> Losses (<pct, 2 decimals, halves to even>% Win Rate)'."""
+    return F.format_string("%d Wins / %d Losses (%.2f%% Win Rate)", _c(wins), _c(losses), round2(win_pct))
 
 
 def stable_unit(seed: int, *cols) -> Column:

@@ -3,7 +3,7 @@
 An unpartitioned ``Window.orderBy`` moves every row into one task. Instead:
 
 1. range-partition the rows on the sort key (Spark samples the key to pick
-   balanced, ordered ranges) and sort inside each range;
+   balanced, ordered ranges) and keep them in a checkpoint;
 2. number rows and sum values within each range (a window per range);
 3. total each range (one small row per range), take prefix sums over those
    totals and broadcast them back as offsets; the broadcast holds one row per
@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from firstpitch.session import durable
+
 
 def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -35,11 +37,8 @@ def with_positions(
     the input column up to and including the row."""
     running = running or {}
     n = partitions or _partitions(df)
-    ranged = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_range", F.spark_partition_id())
-    )
+    # Ranges come from a sample; both uses below must see the same ones.
+    ranged = durable(df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id()))
     local = Window.partitionBy("_range").orderBy(*order)
     upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     numbered = ranged.withColumn("_pos", F.row_number().over(local))

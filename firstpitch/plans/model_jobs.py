@@ -10,7 +10,7 @@ from firstpitch.models import training as M
 from firstpitch.operators import reports as RP
 from firstpitch.operators import results as RS
 from firstpitch.plans import jobs
-from firstpitch.plans.store import stored
+from firstpitch.plans.store import input_key, stored
 from firstpitch.session import run_folder
 from firstpitch.sources.tables import KEY
 
@@ -44,7 +44,7 @@ def _estimator(kind: str, n_train: int):
 def fitted_model(spark: SparkSession, folder: str, kind: str):
     """Fit ``kind`` on the training rows once per session, save it under the
     workspace and return the model loaded back from storage."""
-    key = (spark.sparkContext.applicationId, folder, kind)
+    key = input_key(spark, folder, kind)
     path = _MODELS.get(key)
     if path is None:
         train, _ = _train_test(spark, folder)

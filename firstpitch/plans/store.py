@@ -7,22 +7,39 @@ recomputes from the table) and lets several reports share one computation.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from firstpitch.session import run_folder
+from firstpitch.sources.tables import SCHEMAS, table_path
 
 _STORED: dict[tuple[str, str, str], str] = {}
 
 
-def _key(spark: SparkSession, folder: str, name: str) -> tuple[str, str, str]:
-    return (spark.sparkContext.applicationId, os.path.abspath(folder), name)
+def input_version(spark: SparkSession, folder: str) -> str:
+    """A digest of the landed tables' files: their names, sizes and times."""
+    jvm, conf = spark._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    digest = hashlib.sha1()
+    for name in sorted(SCHEMAS):
+        path = jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+        system = path.getFileSystem(conf)
+        files = system.listFiles(path, True) if system.exists(path) else None
+        found = []
+        while files is not None and files.hasNext():
+            file = files.next()
+            found.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+        digest.update("\n".join([name, *sorted(found)]).encode())
+    return digest.hexdigest()
+
+
+def input_key(spark: SparkSession, folder: str, name: str) -> tuple[str, str, str]:
+    """Changes as soon as a file lands, so that no old result is returned."""
+    return (spark.sparkContext.applicationId, f"{folder} {input_version(spark, folder)}", name)
 
 
 def stored(spark: SparkSession, folder: str, name: str, build) -> DataFrame:
-    """Write ``build()`` once per session and input folder; read it back."""
-    key = _key(spark, folder, name)
+    """Write ``build()`` once per session and state of the input folder; read it back."""
+    key = input_key(spark, folder, name)
     path = _STORED.get(key)
     if path is None:
         digest = hashlib.sha1(key[1].encode()).hexdigest()[:12]

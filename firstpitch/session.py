@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _FALLBACK: dict[str, str] = {}
 
@@ -31,6 +31,15 @@ def workspace(spark: SparkSession) -> str:
     return _FALLBACK[key]
 
 
+def durable(df: DataFrame) -> DataFrame:
+    """Cut the lineage with a checkpoint in the cluster's shared folder, so a
+    lost executor costs only the files' reread and every reader sees the same rows."""
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(workspace(df.sparkSession))
+    return df.checkpoint()
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of a job: <workspace>/firstpitch/<job>/<uuid>."""
     return f"{workspace(spark)}/firstpitch/{job}/{uuid.uuid4().hex}"

@@ -110,14 +110,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-spread a scan over the cluster when it yields fewer partitions
-    than there are cores (one large file, one row group). A landing folder
-    of many files is left as the scan splits it, so raw documents are not
-    shuffled at scale."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, key)
-    return df
+    """Hash-spread raw documents over as many tasks as the session setting
+    ``spark.firstpitch.pagePartitions`` names. It is unset by default: pages are
+    parsed where they are read, and only a landing table of one or few large
+    files gains from the shuffle."""
+    tasks = df.sparkSession.conf.get("spark.firstpitch.pagePartitions", None)
+    return df.repartition(int(tasks), key) if tasks else df
 
 
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,7 +31,7 @@ def stage(df: DataFrame, path: str, partition: str | None = None) -> DataFrame:
     if partition:
         writer = writer.partitionBy(partition)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path).select(*df.columns)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)  # a batch may be empty
 
 
 def overwrite_partitions(staged: DataFrame, table: str, partition: str) -> None:

@@ -69,9 +69,9 @@ def repeated_lines(docs: DataFrame, run: int = 3, run_words: int = 50, key: str
 
     def passages(around: Column) -> Column:
         """Every passage of up to ``run`` lines through the fingerprint that counts."""
-        spans = F.flatten(
-            F.array(*[F.transform(F.sequence(F.greatest(F.col("lead") - n + 1, F.lit(0)), F.col("lead")), lambda s, n=n: F.slice(around, s + 1, n)) for n in range(1, run + 1)])
-        )
+        starts = lambda n: F.sequence(F.greatest(F.col("lead") - n + 1, F.lit(0)), F.col("lead"))
+        of_length = lambda n: F.transform(starts(n), lambda s: F.slice(around, s + 1, n))
+        spans = F.flatten(F.array(*[of_length(n) for n in range(1, run + 1)]))
         words = lambda span: F.aggregate(span["words"], F.lit(0), lambda total, n: total + n)
         return F.filter(spans, lambda span: (F.size(span) == run) | (words(span) >= run_words))
 

@@ -25,6 +25,8 @@ from firstpitch.llm.frames import SPACE_RUN, SPACES, durable, small, text_or_emp
 from firstpitch.llm.quality import let
 
 RESULT = ("clean_text", "n_lines", "n_deleted")
+#: Hashes of 8 bytes to send to every executor at most; more are joined by a shuffle.
+MOST_HASHES = 500_000
 
 
 def _lines(text: str) -> Column:
@@ -65,7 +67,7 @@ def repeated_lines(docs: DataFrame, run: int = 3, run_words: int = 50, key: str
     """(doc, lines): the indexes of the lines to delete, for documents with any."""
     marks = fingerprints(docs, run, run_words, key, text)
     twice = durable(marks.groupBy("h").agg(F.count("*").alias("n")).filter("n > 1").select("h"))
-    matched = marks.join(small(twice), "h")
+    matched = marks.join(small(twice, MOST_HASHES), "h")
 
     def passages(around: Column) -> Column:
         """Every passage of up to ``run`` lines through the fingerprint that counts."""

@@ -6,6 +6,8 @@ that it stays inside whole-stage code generation.
 
 from __future__ import annotations
 
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,19 +46,9 @@ LABELS = ["Strong", "Medium", "Caution", "Weak"]
 # Lower bounds of fireball tiers 5, 4, 3, 2, 1 on the probability (0-100 scale).
 TIER_CUTS = [(5, 70.0), (4, 65.0), (3, 55.0), (2, 50.0), (1, 45.0)]
 
-# HTML character references decoded in element text; '&amp;' must stay last so
-# that '&amp;lt;' decodes to the text '&lt;' and not to '<'.
-_ENTITIES = [
-    ("&lt;", "<"),
-    ("&gt;", ">"),
-    ("&quot;", '"'),
-    ("&#39;", "'"),
-    ("&apos;", "'"),
-    ("&nbsp;", "\u00a0"),
-    ("&mdash;", "—"),
-    ("&ndash;", "–"),
-    ("&amp;", "&"),
-]
+# An HTML character reference: a decimal or hexadecimal code point, or a name.
+_REFERENCE = r"&(?:#[0-9]+|#[xX][0-9a-fA-F]+|[a-zA-Z][a-zA-Z0-9]*);"
+_NAMED = {name[:-1]: text for name, text in html5.items() if name.endswith(";")}
 
 
 def _c(x) -> Column:
@@ -78,11 +70,30 @@ def strip_ws(x) -> Column:
     return F.regexp_replace(_c(x), F.lit(r"(?U)^\s+|\s+$"), F.lit(""))
 
 
+def _code_point(number: Column) -> Column:
+    """The character of a code point; U+FFFD where there is none."""
+    valid = number.between(1, 0xD7FF) | number.between(0xE000, 0x10FFFF)
+    return F.when(valid, F.decode(F.unhex(F.lpad(F.hex(number), 8, "0")), "UTF-32")).otherwise(F.lit("\ufffd"))
+
+
 def html_unescape(x) -> Column:
-    out = _c(x)
-    for ref, ch in _ENTITIES:
-        out = F.replace(out, F.lit(ref), F.lit(ch))
-    return out
+    """Decode every character reference that ends in a semicolon, each once
+    ('&amp;lt;' becomes '&lt;'); unknown names stay as they are."""
+    text = _c(x)
+    names = F.create_map(*[F.lit(part) for item in _NAMED.items() for part in item])
+
+    def decoded(part: Column) -> Column:
+        end = F.instr(part, ";")
+        name = F.substring(part, F.lit(2), end - 2)
+        number = F.when(
+            name.rlike("^#[xX]"), F.conv(F.substring(name, F.lit(3), end), 16, 10)
+        ).otherwise(F.substring(name, F.lit(2), end))
+        char = F.when(name.startswith("#"), _code_point(F.coalesce(number.try_cast("long"), F.lit(0))))
+        char = char.when(name == "amp", F.lit("&")).otherwise(F.try_element_at(names, name))
+        return F.when(part.rlike("^" + _REFERENCE), F.concat(F.coalesce(char, F.concat(F.lit("&"), name, F.lit(";"))), F.substring(part, end + 1, F.length(part)))).otherwise(part)
+
+    pieces = F.split(text, f"(?={_REFERENCE})")
+    return F.when(text.contains("&"), F.array_join(F.transform(pieces, decoded), "")).otherwise(text)
 
 
 def html_text(inner) -> Column:

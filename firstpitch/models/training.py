@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from firstpitch.operators.results import FEATURES, require_features
 
 SEED = 42
 TEST_SHARE = 0.2
+MAX_TREE_ROWS = 1_000_000  # labelled rows that a tree model is fitted on
 
 
 def training_split(df: DataFrame, seed: int = SEED, test_share: float = TEST_SHARE, key=("game_id",)) -> DataFrame:
@@ -63,14 +65,31 @@ def forest(seed: int = SEED) -> RandomForestClassifier:
     )
 
 
-def boosted(seed: int = SEED) -> GBTClassifier:
+def boosted(seed: int = SEED, depth: int = 4) -> GBTClassifier:
     """100 rounds of log-loss boosting, rate 0.1, at least 20 rows per leaf;
     depth 4 keeps every tree within 31 leaves (16 at most)."""
     return GBTClassifier(
-        maxIter=100, stepSize=0.1, maxDepth=4, minInstancesPerNode=20, seed=seed, cacheNodeIds=True, checkpointInterval=10
+        maxIter=100, stepSize=0.1, maxDepth=depth, minInstancesPerNode=20, seed=seed, cacheNodeIds=True, checkpointInterval=10
     )
 
 
+def boosted_depth(train: DataFrame, label: str = "nrfi_hit", depths=(1, 4), key=("game_id",)) -> int:
+    """The tree depth that errs least on a fifth of the training rows after
+    fitting on the others; few noisy games call for shallow trees."""
+    parts = training_split(train, seed=SEED + 1, key=key).cache()
+    fitted, held = parts.filter(F.col("split") == "train"), parts.filter(F.col("split") == "test")
+    loss = MulticlassClassificationEvaluator(metricName="logLoss")
+    scores = {d: loss.evaluate(fit(fitted, boosted(depth=d), label).transform(held.withColumn("label", F.col(label).cast("double")))) for d in depths}
+    parts.unpersist()
+    return min(depths, key=lambda d: (scores[d], d))
+
+
+def bounded(train: DataFrame, rows: int, max_rows: int = MAX_TREE_ROWS, key=("game_id",)) -> DataFrame:
+    """At most about ``max_rows`` of the ``rows`` training rows, chosen by a hash
+    of the key. Trees are built on Spark's driver and grow with their rows."""
+    return train.filter(stable_unit(SEED + 2, *key) < F.lit(max_rows / rows)) if rows > max_rows else train
+
+
 def fit(train: DataFrame, estimator, label: str = "nrfi_hit") -> PipelineModel:
     require_features(train)
     estimator.setLabelCol("label").setFeaturesCol("features")

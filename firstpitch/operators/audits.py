@@ -151,7 +151,7 @@ def refresh_window(pages: DataFrame, listings: DataFrame, run_date: dt.date) ->
     number of fetches landed before the run date ended and the games they
     listed."""
     start, end = window_dates(run_date)
-    cutoff = F.lit(dt.datetime.combine(run_date + dt.timedelta(days=1), dt.time()))
+    cutoff = F.lit(run_date + dt.timedelta(days=1))
     in_window = (F.col("game_date") >= F.lit(start)) & (F.col("game_date") <= F.lit(end)) & (F.col("fetched_at") < cutoff)
     spine = (
         pages.select("league")

@@ -46,17 +46,22 @@ def team_stats(games: DataFrame, settled_only: bool = False) -> DataFrame:
     )
 
 
-def leaderboard(stats: DataFrame) -> DataFrame:
-    """Rounded rates, their rounded product and a rank (highest first, then
-    team name, binary order). Teams grow with the data, so the rank is a
-    range-partitioned global position, not a single-task window."""
-    rated = stats.select(
+def rated_teams(stats: DataFrame) -> DataFrame:
+    """Per team its rounded rates and their rounded product."""
+    return stats.select(
         "team",
         round2("batting_nrfi_pct").alias("nrfi_batting_rate"),
         round2("pitching_nrfi_pct").alias("nrfi_pitching_rate"),
     ).withColumn(
         "nrfi_overall_probability", round2(F.col("nrfi_batting_rate") * F.col("nrfi_pitching_rate") / 100.0)
     )
+
+
+def leaderboard(stats: DataFrame) -> DataFrame:
+    """The rated teams with a rank (highest product first, then team name,
+    binary order). Teams grow with the data, so the rank is a range-partitioned
+    global position, not a single-task window."""
+    rated = rated_teams(stats)
     order = [F.col("nrfi_overall_probability").desc_nulls_last(), F.col("team").asc()]
     ranked = with_positions(rated, order, position="rank")
     return ranked.withColumn("rank", F.col("rank").cast("int"))

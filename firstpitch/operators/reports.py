@@ -33,6 +33,11 @@ def through_date(scored: DataFrame, day: Column) -> DataFrame:
     return scored.filter(F.col("game_date") <= day)
 
 
+def high_tiers(scored: DataFrame) -> DataFrame:
+    """Games of fireball tiers 3 to 5."""
+    return scored.filter(F.col("tier").isin(3, 4, 5))
+
+
 PICK_COLUMNS = [
     "game_id",
     "away_team",
@@ -43,11 +48,9 @@ PICK_COLUMNS = [
 ]
 
 
-def picks(scored: DataFrame, day: Column, high_only: bool = False, with_results: bool = False) -> DataFrame:
-    """One day's picks, strongest label first; ``high_only`` keeps tiers 3-5."""
+def picks(scored: DataFrame, day: Column, with_results: bool = False) -> DataFrame:
+    """One day's picks, strongest label first."""
     rows = on_date(scored, day)
-    if high_only:
-        rows = rows.filter(F.col("tier").isin(3, 4, 5))
     cols = [*PICK_COLUMNS, label_order(F.col("confidence_label")).alias("label_order")]
     if with_results:
         cols += ["actual_1st_inning_runs", "prediction_result"]

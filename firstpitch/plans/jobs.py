@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstpitch.operators import games as G
@@ -15,6 +15,7 @@ from firstpitch.operators import rates as RT
 from firstpitch.operators import reports as RP
 from firstpitch.operators import results as RS
 from firstpitch.plans.store import stored
+from firstpitch.session import path_exists, run_folder, written
 from firstpitch.sources import tables as TB
 
 # ---------------------------------------------------------------- inputs
@@ -25,6 +26,13 @@ def stored_games(spark: SparkSession, folder: str) -> DataFrame:
     return G.read_stored_boxscores(TB.read_table(spark, folder, "boxscores"))
 
 
+def starting_games(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored games, or none on the first run, when no table is stored yet."""
+    if not path_exists(spark, TB.table_path(folder, "boxscores")):
+        return TB.empty_games(spark)
+    return stored_games(spark, folder)
+
+
 def snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return TB.read_snapshot(spark, folder)
 
@@ -38,17 +46,25 @@ def settled_results(spark: SparkSession, folder: str, strict: bool = False) -> D
 
 
 def scored_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The scored table with the rule pick, written once per session."""
+    """The scored table with the rule pick, written once per session in date
+    order, so that a day's report skips the files of other days."""
 
     def build() -> DataFrame:
         preds = matchup_predictions(spark, folder)
-        return RS.scored_games(preds, RS.settle(preds, stored_games(spark, folder)))
+        scored = RS.scored_games(preds, RS.settle(preds, stored_games(spark, folder)))
+        return TB.cluster_by_date(scored).sortWithinPartitions("game_date", "game_id")
 
     return stored(spark, folder, "scored_games", build)
 
 
-def _report_day(scored: DataFrame):
-    return RP.report_date(scored.filter(F.col("prediction_result") != F.lit("Pending")))
+def _report_rows(spark: SparkSession, folder: str, day: _dt.date | None, high_only: bool) -> tuple[DataFrame, Column]:
+    """The scored games a report draws on, and its day."""
+    scored = scored_table(spark, folder)
+    if day is None:
+        on = RP.report_date(scored.filter(F.col("prediction_result") != F.lit("Pending")))
+    else:
+        on = F.lit(day)
+    return RP.high_tiers(scored) if high_only else scored, on
 
 
 # ---------------------------------------------------------------- games
@@ -78,16 +94,20 @@ def team_stats_settled(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def team_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
-    return RT.leaderboard(RT.team_stats(stored_games(spark, folder)))
+    """The ranked teams; also writes them, in rank order, as a new team snapshot."""
+    board = written(RT.leaderboard(team_stats(spark, folder)), "team_leaderboard", "leaderboard")
+    in_order = board.orderBy("rank").select(TB.TEAM_SNAPSHOT.fieldNames())
+    in_order.write.parquet(f"{run_folder(spark, 'team_leaderboard')}/team_snapshot.parquet")
+    return board
 
 
 def snapshot_drift(spark: SparkSession, folder: str) -> DataFrame:
-    return RT.snapshot_drift(snapshot(spark, folder), team_leaderboard(spark, folder))
+    return RT.snapshot_drift(snapshot(spark, folder), RT.rated_teams(team_stats(spark, folder)))
 
 
 def predict_games(spark: SparkSession, folder: str) -> DataFrame:
     games = stored_games(spark, folder)
-    return RT.predict_games(games, RT.leaderboard(RT.team_stats(games)))
+    return RT.predict_games(games, RT.rated_teams(RT.team_stats(games)))
 
 
 def predict_games_as_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,7 +115,8 @@ def predict_games_as_of(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def predict_matchups(spark: SparkSession, folder: str) -> DataFrame:
-    return matchup_predictions(spark, folder)
+    """Every matchup's prediction; also writes the predictions table."""
+    return written(matchup_predictions(spark, folder), "predict_matchups", "predictions")
 
 
 def latest_matchups(spark: SparkSession, folder: str, n: int = 425) -> DataFrame:
@@ -120,7 +141,13 @@ def latest_matchups(spark: SparkSession, folder: str, n: int = 425) -> DataFrame
 
 
 def settle_results(spark: SparkSession, folder: str) -> DataFrame:
-    return settled_results(spark, folder)
+    """Predictions settled by real first innings; also writes the results table
+    and, beside it, how many games matched."""
+    from firstpitch.plans.refresh import write_report
+
+    results = written(settled_results(spark, folder), "settle_results", "results")
+    write_report(spark, f"{run_folder(spark, 'settle_results')}/report", matched_games=results.count())
+    return results
 
 
 def settle_results_strict(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,7 +159,8 @@ def confident_results(spark: SparkSession, folder: str, cut: float = 65.0) -> Da
 
 
 def training_set(spark: SparkSession, folder: str) -> DataFrame:
-    return RS.training_set(settled_results(spark, folder))
+    """Settled games with features and label; also writes the training table."""
+    return written(RS.training_set(settled_results(spark, folder)), "training_set", "training")
 
 
 def tier_hit_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,69 +178,60 @@ def available_dates(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 
-def daily_picks(spark: SparkSession, folder: str) -> DataFrame:
-    scored = scored_table(spark, folder)
-    return RP.picks(scored, _report_day(scored))
+# Each report takes the day it is for (by default the latest settled one) and
+# whether to keep only fireball tiers 3 to 5.
 
 
-def high_tier_picks(spark: SparkSession, folder: str) -> DataFrame:
-    scored = scored_table(spark, folder)
-    return RP.picks(scored, _report_day(scored), high_only=True)
+def daily_picks(spark: SparkSession, folder: str, day: _dt.date | None = None, high_only: bool = False) -> DataFrame:
+    return RP.picks(*_report_rows(spark, folder, day, high_only))
 
 
-def daily_results(spark: SparkSession, folder: str) -> DataFrame:
-    scored = scored_table(spark, folder)
-    return RP.picks(scored, _report_day(scored), with_results=True)
+def high_tier_picks(spark: SparkSession, folder: str, day: _dt.date | None = None) -> DataFrame:
+    return daily_picks(spark, folder, day, high_only=True)
 
 
-def best_bets(spark: SparkSession, folder: str) -> DataFrame:
-    scored = scored_table(spark, folder)
-    return RP.best_bets(scored, _report_day(scored))
+def daily_results(spark: SparkSession, folder: str, day: _dt.date | None = None, high_only: bool = False) -> DataFrame:
+    return RP.picks(*_report_rows(spark, folder, day, high_only), with_results=True)
 
 
-def daily_record(spark: SparkSession, folder: str) -> DataFrame:
-    scored = scored_table(spark, folder)
-    return RP.daily_record(scored, _report_day(scored))
+def best_bets(spark: SparkSession, folder: str, day: _dt.date | None = None, high_only: bool = False) -> DataFrame:
+    return RP.best_bets(*_report_rows(spark, folder, day, high_only))
 
 
-def cumulative_record(spark: SparkSession, folder: str) -> DataFrame:
-    scored = scored_table(spark, folder)
-    return RP.cumulative_record(scored, _report_day(scored))
+def daily_record(spark: SparkSession, folder: str, day: _dt.date | None = None, high_only: bool = False) -> DataFrame:
+    return RP.daily_record(*_report_rows(spark, folder, day, high_only))
 
 
-def cumulative_record_settled(spark: SparkSession, folder: str) -> DataFrame:
-    scored = scored_table(spark, folder)
-    return RP.cumulative_record(scored, _report_day(scored), settled_only=True)
+def cumulative_record(spark: SparkSession, folder: str, day: _dt.date | None = None, high_only: bool = False) -> DataFrame:
+    return RP.cumulative_record(*_report_rows(spark, folder, day, high_only))
 
 
-def daily_by_confidence(spark: SparkSession, folder: str) -> DataFrame:
-    scored = scored_table(spark, folder)
-    return RP.daily_by_confidence(scored, _report_day(scored))
+def cumulative_record_settled(spark: SparkSession, folder: str, day: _dt.date | None = None, high_only: bool = False) -> DataFrame:
+    return RP.cumulative_record(*_report_rows(spark, folder, day, high_only), settled_only=True)
 
 
-def cumulative_by_confidence(spark: SparkSession, folder: str) -> DataFrame:
-    scored = scored_table(spark, folder)
-    return RP.cumulative_by_confidence(scored, _report_day(scored))
+def daily_by_confidence(spark: SparkSession, folder: str, day: _dt.date | None = None, high_only: bool = False) -> DataFrame:
+    return RP.daily_by_confidence(*_report_rows(spark, folder, day, high_only))
 
 
-def daily_pick_rate(spark: SparkSession, folder: str) -> DataFrame:
-    scored = scored_table(spark, folder)
-    return RP.daily_pick_rate(scored, _report_day(scored))
+def cumulative_by_confidence(spark: SparkSession, folder: str, day: _dt.date | None = None, high_only: bool = False) -> DataFrame:
+    return RP.cumulative_by_confidence(*_report_rows(spark, folder, day, high_only))
 
 
-def cumulative_pick_rate(spark: SparkSession, folder: str) -> DataFrame:
-    scored = scored_table(spark, folder)
-    return RP.cumulative_pick_rate(scored, _report_day(scored))
+def daily_pick_rate(spark: SparkSession, folder: str, day: _dt.date | None = None, high_only: bool = False) -> DataFrame:
+    return RP.daily_pick_rate(*_report_rows(spark, folder, day, high_only))
 
 
-def win_curve(spark: SparkSession, folder: str) -> DataFrame:
-    scored = scored_table(spark, folder)
-    return RP.win_curve(scored, _report_day(scored))
+def cumulative_pick_rate(spark: SparkSession, folder: str, day: _dt.date | None = None, high_only: bool = False) -> DataFrame:
+    return RP.cumulative_pick_rate(*_report_rows(spark, folder, day, high_only))
 
 
-def curve_status(spark: SparkSession, folder: str) -> DataFrame:
-    scored = scored_table(spark, folder)
-    return RP.curve_status(scored, _report_day(scored))
+def win_curve(spark: SparkSession, folder: str, day: _dt.date | None = None, high_only: bool = False) -> DataFrame:
+    return RP.win_curve(*_report_rows(spark, folder, day, high_only))
+
+
+def curve_status(spark: SparkSession, folder: str, day: _dt.date | None = None, high_only: bool = False) -> DataFrame:
+    return RP.curve_status(*_report_rows(spark, folder, day, high_only))
 
 
 # ---------------------------------------------------------------- landing
@@ -285,7 +304,6 @@ def backfill_boxscores(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the game table from every landed page; writes the game table
     partitioned by game_date and the rejected pages to a quarantine table."""
     from firstpitch.plans.refresh import read_game_table, write_game_table, write_quarantine
-    from firstpitch.session import run_folder
 
     out = run_folder(spark, "backfill_boxscores")
     write_game_table(backfill(spark, folder), f"{out}/boxscores")
@@ -340,30 +358,31 @@ def upsert_boxscores(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the latest parsed fetch of every landed game into the stored
     table: the stored table is written partitioned by date, then only the
     touched date partitions are rewritten."""
-    from firstpitch.plans.refresh import read_game_table, upsert_game_table, write_game_table, write_quarantine
-    from firstpitch.session import run_folder
+    from firstpitch.plans.refresh import read_game_table, upsert_game_table, write_game_table, write_quarantine, write_report
 
     out = run_folder(spark, "upsert_boxscores")
     table = f"{out}/boxscores"
-    write_game_table(stored_games(spark, folder), table)
+    write_game_table(starting_games(spark, folder), table)
     write_quarantine(boxscore_rejects(spark, folder), f"{out}/quarantine/boxscore_pages")
-    upsert_game_table(spark, table, backfill(spark, folder), f"{out}/staging")
+    report = upsert_game_table(spark, table, backfill(spark, folder), f"{out}/staging")
+    write_report(spark, f"{out}/report", rows_written=report.rows_written, touched_dates=report.touched_dates)
     return read_game_table(spark, table)
 
 
-def daily_refresh(spark: SparkSession, folder: str, run_date=RUN_DATE) -> DataFrame:
+def daily_refresh(spark: SparkSession, folder: str, run_date=RUN_DATE, game_table: str | None = None) -> DataFrame:
     """The daily run: parse the window's scoreboard fetches, upsert the
     window's landed pages, rewrite predictions and results, and fail unless
-    every output is present and non-empty."""
+    every output is present and non-empty. ``game_table`` names the game table
+    that earlier runs keep, to refresh it in place; without it the run starts
+    a table of its own from the stored games."""
     from firstpitch.plans.refresh import run_daily_refresh
-    from firstpitch.session import run_folder
 
     from firstpitch.operators.audits import window_dates
     from firstpitch.sources.boxscore_html import accepted_pages, parse_pages
 
     out = run_folder(spark, "daily_refresh")
     start, end = window_dates(run_date)
-    cutoff = _dt.datetime.combine(run_date + _dt.timedelta(days=1), _dt.time())
+    cutoff = run_date + _dt.timedelta(days=1)
     window_pages = TB.read_pages(spark, folder).filter(
         (F.col("game_date") >= F.lit(start)) & (F.col("game_date") <= F.lit(end)) & (F.col("fetched_at") < F.lit(cutoff))
     )
@@ -376,34 +395,42 @@ def daily_refresh(spark: SparkSession, folder: str, run_date=RUN_DATE) -> DataFr
     return run_daily_refresh(
         spark,
         out,
-        start_games=stored_games(spark, folder),
+        start_games=starting_games(spark, folder),
         accepted=accepted_pages(parsed),
         rejects=rejects,
         scoreboard=TB.read_table(spark, folder, "scoreboard_pages"),
         snapshot=snapshot(spark, folder),
         run_date=run_date,
+        game_table=game_table,
     )
 
 
-def replay_daily_refresh(spark: SparkSession, folder: str, first_run=RUN_DATE, last_run=LAST_RUN_DATE) -> DataFrame:
+def replay_daily_refresh(
+    spark: SparkSession, folder: str, first_run=RUN_DATE, last_run=LAST_RUN_DATE, out: str | None = None
+) -> DataFrame:
     """Replay the daily run for every run date in order, each building on the
     last. Every day's batch is kept (partitioned by run date), so the table of
-    any finished day can be rebuilt and a stopped replay resumed."""
-    from firstpitch.plans.refresh import daily_batches, replay, write_quarantine
-    from firstpitch.session import run_folder
-
-    out = run_folder(spark, "replay_daily_refresh")
-    write_quarantine(boxscore_rejects(spark, folder), f"{out}/quarantine/boxscore_pages")
-    daily_batches(accepted(spark, folder), first_run, last_run).write.partitionBy("run_date").parquet(f"{out}/batches")
-    batches = spark.read.parquet(f"{out}/batches")
-    return replay(stored_games(spark, folder), batches)
+    any finished day can be rebuilt. ``out`` names the run's folder: a replay
+    that was stopped goes on there from its last finished table."""
+    from firstpitch.plans.refresh import BATCHES, daily_batches, read_game_table, replay, write_game_table
+    from firstpitch.session import finished
+
+    out = out or run_folder(spark, "replay_daily_refresh")
+    quarantine, batches, table = f"{out}/quarantine/boxscore_pages", f"{out}/batches", f"{out}/boxscores"
+    if not finished(spark, quarantine):
+        boxscore_rejects(spark, folder).write.mode("overwrite").parquet(quarantine)
+    if not finished(spark, batches):
+        days = daily_batches(accepted(spark, folder), first_run, last_run)
+        days.write.mode("overwrite").partitionBy("run_date").parquet(batches)
+    if not finished(spark, table):
+        write_game_table(replay(starting_games(spark, folder), spark.read.schema(BATCHES).parquet(batches)), table)
+    return read_game_table(spark, table)
 
 
 def export_boxscores_wide(spark: SparkSession, folder: str) -> DataFrame:
     """The merged game table in the original wide text layout; also written
     as one CSV file with the original header names."""
     from firstpitch.sources.sinks import write_wide_csv
-    from firstpitch.session import run_folder
 
     wide = G.export_wide(upsert_boxscores(spark, folder))
     write_wide_csv(wide, f"{run_folder(spark, 'export_boxscores_wide')}/boxscores_csv")
@@ -415,7 +442,6 @@ def table_health(spark: SparkSession, folder: str) -> DataFrame:
     settled results) and check each exists and is not empty."""
     from firstpitch.operators import rates as rates_ops
     from firstpitch.plans.refresh import output_health
-    from firstpitch.session import run_folder
 
     out = run_folder(spark, "table_health")
     games = upsert_boxscores(spark, folder)
@@ -435,7 +461,6 @@ def table_health(spark: SparkSession, folder: str) -> DataFrame:
 def normalize_starters(spark: SparkSession, folder: str) -> DataFrame:
     """Landed starter grids -> one row per projected start; also writes the
     starters table."""
-    from firstpitch.session import run_folder
     from firstpitch.sources.starter_grid import normalize_starters as normalize
 
     starters = normalize(TB.read_table(spark, folder, "starter_grids"))

@@ -31,13 +31,13 @@ def _train_test(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]
     return rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "test")
 
 
-def _estimator(kind: str, n_train: int):
+def _estimator(kind: str, n_train: int, train: DataFrame):
     if kind == "logistic":
         return M.logistic(n_train)
     if kind == "random_forest":
         return M.forest()
     if kind == "boosted":
-        return M.boosted()
+        return M.boosted(depth=M.boosted_depth(train))
     raise ValueError(kind)
 
 
@@ -49,7 +49,9 @@ def fitted_model(spark: SparkSession, folder: str, kind: str):
     if path is None:
         train, _ = _train_test(spark, folder)
         n_train = train.count()
-        model = M.fit(train, _estimator(kind, n_train))
+        if kind != "logistic":
+            train = M.bounded(train, n_train)
+        model = M.fit(train, _estimator(kind, n_train, train))
         path = M.save(model, f"{run_folder(spark, 'models')}/{kind}")
         _MODELS[key] = path
     return M.load(path)

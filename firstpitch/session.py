@@ -43,3 +43,22 @@ def durable(df: DataFrame) -> DataFrame:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of a job: <workspace>/firstpitch/<job>/<uuid>."""
     return f"{workspace(spark)}/firstpitch/{job}/{uuid.uuid4().hex}"
+
+
+def path_exists(spark: SparkSession, path: str, folder: bool = False) -> bool:
+    """Whether there is a file or folder at ``path``; with ``folder``, a folder."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return system.exists(place) and (not folder or system.getFileStatus(place).isDirectory())
+
+
+def finished(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to its end: Spark marks that with a file."""
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
+def written(df: DataFrame, job: str, table: str) -> DataFrame:
+    """Write a job's table into a new run folder and read it back."""
+    path = f"{run_folder(df.sparkSession, job)}/{table}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

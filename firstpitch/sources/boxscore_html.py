@@ -70,12 +70,19 @@ def _innings(headers: Column, cells: Column, ok: Column) -> Column:
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Parse every landed page row (no de-duplication): adds n_team_names and,
     for pages with two or more names, the parsed columns."""
-    h = F.regexp_replace(F.col("html"), F.lit(_HIDDEN), F.lit(""))
+    pages = pages.select(
+        "page_id",
+        "game_id",
+        "game_date",
+        "fetched_at",
+        F.regexp_replace(F.col("html"), F.lit(_HIDDEN), F.lit("")).alias("_page"),
+    )
+    pages = pages.withColumn("_linescore", _first(F.col("_page"), _LINESCORE))
+    h, table = F.col("_page"), F.col("_linescore")
     teams = _texts(_all(h, _TEAM))
     records = _texts(_all(h, _RECORD))
     scores = _texts(_all(h, _SCORE))
 
-    table = _first(h, _LINESCORE)
     has_table = h.rlike(_LINESCORE_OPEN)
     has_thead = table.rlike(r"<thead\b")
     has_tbody = table.rlike(r"<tbody\b")

@@ -1,7 +1,9 @@
 """Fixed-schema readers of the landed and stored tables.
 
 Every table is read with an explicit schema and only the columns a job needs,
-so the Parquet scan prunes columns and receives pushed-down filters.
+so the Parquet scan prunes columns and receives pushed-down filters. Fetch
+times are UTC without zone and stay so: no result depends on the session's
+time zone.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ BOXSCORE_PAGES = T.StructType(
         T.StructField("page_id", T.LongType()),
         T.StructField("game_id", T.LongType()),
         T.StructField("game_date", T.DateType()),
-        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("fetched_at", T.TimestampNTZType()),
         T.StructField("url", T.StringType()),
         T.StructField("html", T.StringType()),
     ]
@@ -28,7 +30,7 @@ SCOREBOARD_PAGES = T.StructType(
         T.StructField("page_id", T.LongType()),
         T.StructField("league", T.StringType()),
         T.StructField("game_date", T.DateType()),
-        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("fetched_at", T.TimestampNTZType()),
         T.StructField("url", T.StringType()),
         T.StructField("body", T.StringType()),
     ]
@@ -39,7 +41,7 @@ STARTER_GRIDS = T.StructType(
         T.StructField("file_id", T.LongType()),
         T.StructField("league", T.StringType()),
         T.StructField("season", T.IntegerType()),
-        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("fetched_at", T.TimestampNTZType()),
         T.StructField("file_name", T.StringType()),
         T.StructField("body", T.StringType()),
     ]

@@ -19,22 +19,24 @@ be fixed, so its rows stay in one date partition.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from firstpitch.functions.columns import pct
 from firstpitch.operators import games as G
 from firstpitch.operators import rates as RT
 from firstpitch.operators import results as RS
 from firstpitch.sources.boxscore_html import accepted_pages, parse_pages
-from firstpitch.sources.tables import BOXSCORE_PAGES, GAME_COLUMNS, cluster_by_date, spread
+from firstpitch.sources.tables import BOXSCORE_PAGES, GAME_COLUMNS, GAMES, cluster_by_date, spread
 from firstpitch.streaming.sources import landed_stream, run_available
 from firstpitch.streaming.tables import exists, overwrite_partitions, stage
 
-_OLDEST = dt.datetime(1900, 1, 1)
+_OLDEST = "1900-01-01 00:00:00"
 SOURCE_COLUMNS = ["src_fetched_at", "src_page_id"]
+STREAMED_GAMES = T.StructType(
+    [*GAMES.fields, T.StructField("src_fetched_at", T.TimestampNTZType()), T.StructField("src_page_id", T.LongType())]
+)
 
 
 def _team_counts(games: DataFrame, sign: int = 1) -> DataFrame:
@@ -56,7 +58,7 @@ def _board(counts: DataFrame) -> DataFrame:
 
 
 def _src_key(fetched: Column, page: Column) -> Column:
-    return F.struct(F.coalesce(fetched, F.lit(_OLDEST)).alias("t"), F.coalesce(page, F.lit(-1).cast("long")).alias("p"))
+    return F.struct(F.coalesce(fetched, F.lit(_OLDEST).cast("timestamp_ntz")).alias("t"), F.coalesce(page, F.lit(-1).cast("long")).alias("p"))
 
 
 class RefreshStream:
@@ -72,24 +74,31 @@ class RefreshStream:
         self.board = f"{out}/leaderboard"
         self.snapshot_path = f"{out}/team_snapshot"
         if not exists(spark, self.table):
-            start = start_games.select(*GAME_COLUMNS).withColumn("src_fetched_at", F.lit(None).cast("timestamp"))
+            start = start_games.select(*GAME_COLUMNS).withColumn("src_fetched_at", F.lit(None).cast("timestamp_ntz"))
             start = start.withColumn("src_page_id", F.lit(None).cast("long"))
-            cluster_by_date(start).write.partitionBy("game_date").parquet(self.table)
+            cluster_by_date(start).write.mode("overwrite").partitionBy("game_date").parquet(self.table)
             games = self.games()
-            _team_counts(games).write.parquet(self.base)
-            snapshot.write.parquet(self.snapshot_path)
-            preds = RT.predict_matchups(games, spark.read.parquet(self.snapshot_path))
-            cluster_by_date(RS.settle(preds, games)).write.partitionBy("game_date").parquet(self.results)
+            snapshot.write.mode("overwrite").parquet(self.snapshot_path)
+            cluster_by_date(self._result_rows(games)).write.mode("overwrite").partitionBy("game_date").parquet(self.results)
+            _team_counts(games).write.mode("overwrite").parquet(self.base)
             _board(spark.read.parquet(self.base)).write.mode("overwrite").parquet(self.board)
 
     def games(self, with_source: bool = False) -> DataFrame:
-        df = self.spark.read.parquet(self.table)
+        df = self.spark.read.schema(STREAMED_GAMES).parquet(self.table)
         return df.select(*GAME_COLUMNS, *(SOURCE_COLUMNS if with_source else []))
 
     def settled(self) -> DataFrame:
         from firstpitch.operators.results import RESULT_COLUMNS
 
-        return self.spark.read.parquet(self.results).select(*RESULT_COLUMNS)
+        schema = self._result_rows(self.games()).schema  # there may be no result yet
+        return self.spark.read.schema(schema).parquet(self.results).filter("settled").select(*RESULT_COLUMNS)
+
+    def _result_rows(self, games: DataFrame) -> DataFrame:
+        """The games' settled results, plus one row per date that is not one: a
+        date whose last result was withdrawn still has a row to overwrite it with."""
+        preds = RT.predict_matchups(games, self.spark.read.parquet(self.snapshot_path))
+        dates = games.select("game_date").distinct().withColumn("settled", F.lit(False))
+        return RS.settle(preds, games).withColumn("settled", F.lit(True)).unionByName(dates, allowMissingColumns=True)
 
     def leaderboard(self) -> DataFrame:
         return self.spark.read.parquet(self.board)
@@ -137,8 +146,7 @@ class RefreshStream:
         overwrite_partitions(merged, self.table, "game_date")
 
         games = merged.select(*GAME_COLUMNS)
-        preds = RT.predict_matchups(games, spark.read.parquet(self.snapshot_path))
-        results = stage(RS.settle(preds, games), f"{work}/results", partition="game_date")
+        results = stage(self._result_rows(games), f"{work}/results", partition="game_date")
         overwrite_partitions(results, self.results, "game_date")
 
         counts = spark.read.parquet(self.base).unionByName(spark.read.parquet(self.deltas).drop("batch_id"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from firstpitch.session import path_exists
+
 
 def landed_stream(spark: SparkSession, location: str, schema: StructType, max_files: int | None = None) -> DataFrame:
     """Stream the Parquet files of a landed table.
@@ -16,7 +18,7 @@ def landed_stream(spark: SparkSession, location: str, schema: StructType, max_fi
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     path = location.rstrip("/")
-    if path.endswith(".parquet"):
+    if path.endswith(".parquet") and not path_exists(spark, path, folder=True):
         folder, name = path.rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)

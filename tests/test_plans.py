@@ -2,8 +2,9 @@
 
 import pytest
 
+from firstpitch.operators.rates import leaderboard
 from firstpitch.plans import jobs
-from firstpitch.sources.boxscore_html import parse_boxscore_pages
+from firstpitch.sources.boxscore_html import parse_boxscore_pages, parse_pages
 from firstpitch.sources.tables import read_table
 
 
@@ -12,13 +13,28 @@ def _plan(df) -> str:
 
 
 @pytest.mark.parametrize(
-    "name", ["predict_games", "predict_games_as_of", "settle_results", "team_leaderboard", "scoreboard_games", "starter_grid_blocks"]
+    "name", ["predict_games", "predict_games_as_of", "settled_results", "matchup_predictions", "scoreboard_games", "starter_grid_blocks"]
 )
 def test_no_python_evaluation(spark, small_dir, name):
     plan = _plan(getattr(jobs, name)(spark, small_dir))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_leaderboard_is_jvm_side(spark, small_dir):
+    plan = _plan(leaderboard(jobs.team_stats(spark, small_dir)))
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_predictions_need_no_rank(spark, small_dir):
+    assert "rangepartitioning" not in _plan(jobs.predict_games(spark, small_dir))
+    assert "rangepartitioning" not in _plan(jobs.snapshot_drift(spark, small_dir))
+
+
+def test_comments_are_stripped_once(spark, small_dir):
+    parsed = parse_pages(read_table(spark, small_dir, "boxscore_pages"))
+    assert parsed._jdf.queryExecution().optimizedPlan().toString().count("<!--") == 1
+
+
 def test_parser_is_jvm_side(spark, small_dir):
     plan = _plan(parse_boxscore_pages(read_table(spark, small_dir, "boxscore_pages")))
     assert "EvalPython" not in plan and "MapInPandas" not in plan

@@ -130,6 +130,7 @@ def judge(docs: DataFrame, text: str = "text", least_words: int = 50, most_repea
 
 def clean(docs: DataFrame, text: str = "text", **limits) -> DataFrame:
     """The documents kept, their text without the removed lines; other columns
-    as they were."""
-    kept = judge(docs, text, **limits).filter("kept")
-    return kept.select(*[F.col("clean_text").alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns])
+    as they were. Rejected documents explode to no row: a filter would be moved
+    below the counts, which would then be computed once more for each use."""
+    left = F.when(F.col("kept"), F.array("clean_text")).otherwise(F.array().cast("array<string>"))
+    return judge(docs, text, **limits).select(*[F.explode(left).alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns])

@@ -194,9 +194,15 @@ def _content(body: Node) -> list[Node]:
         if id(node) not in best or node.density < least:
             continue
         top = best[id(node)]
-        chosen.append(_within(top, ARTICLES) or top)
-        if chosen[-1] is not node and not _within(node, ARTICLES):
-            stack += [c for c in node.children if _within(top, ARTICLES) is None and not _holds(c, top)]
+        article = _within(top, ARTICLES)
+        if article and _holds(node, article):
+            top = article
+        chosen.append(top)
+        while top is not node:  # what lies beside the path to it is searched as well
+            stack += [c for c in top.parent.children if c is not top]
+            top = top.parent
+    if _within(chosen[0], ARTICLES):  # the page marks its text; the rest is not part of it
+        return [c for c in chosen if _within(c, ARTICLES)]
     return chosen
 
 

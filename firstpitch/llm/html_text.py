@@ -1,8 +1,8 @@
 """Extract the main text of web pages by composite text density.
 
 A page becomes a tree of elements. Site furniture (menus, forms, adverts,
-reader comments and the like) is set aside by element and class names. Every
-remaining element has a density: its characters per tag, lowered where many of
+reader comments and the like) is set aside by element and class names, unless
+it turns out to be a layout that holds the text. Every remaining element has a density: its characters per tag, lowered where many of
 them belong to links. The element whose children's densities add up to most
 holds the text; the lowest density on the path from the densest element to
 the body is the threshold that other parts must reach to be searched as well.
@@ -36,11 +36,15 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
-FURNITURE = set("head script style nav footer aside form noscript template iframe button select textarea svg dialog menu object title".split())
+FURNITURE = set("head script style nav footer aside noscript template iframe button select textarea svg dialog menu object title".split())
 #: Words in class, id and role names that mark furniture.
 FURNITURE_NAMES = set(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer menu modal nav navbar navigation newsletter notice popup promo related respond share sharing sidebar social sponsor sponsored subscribe".split()
 )
+#: Classes with such a first or last word tell a state, as in no-sidebar or comments-open.
+STATE_FIRST, STATE_LAST = {"has", "no", "not", "with", "without"}, {"open", "opened", "closed"}
+#: Often longer than the text they are about.
+READERS = {"comment", "comments", "disqus", "respond"}
 #: Set aside only outside the article, whose own header holds its title.
 OUTSIDE = {"header", "masthead"}
 ARTICLES = {"article", "main"}
@@ -50,23 +54,57 @@ HOLDS = {"table", "ul", "ol", "dl", "div", "section", "article", "main", "body",
 
 
 class Node:
-    __slots__ = ("tag", "parent", "children", "aside", "chars", "link_chars", "tags", "link_tags", "density", "score")
+    __slots__ = ("tag", "parent", "children", "aside", "linked", "free", "article", "chars", "link_chars", "tags", "link_tags", "density", "score")
 
-    def __init__(self, tag: str, parent: Node | None, aside: bool):
+    def __init__(self, tag: str, parent: Node | None, aside: int):
         self.tag, self.parent, self.aside, self.children = tag, parent, aside, []
+        self.linked = tag == "a" or bool(parent) and parent.linked
+        self.free = self.article = 0  # unlinked characters inside, and in the longest article inside
         self.chars = self.link_chars = self.tags = self.link_tags = 0
         self.density = self.score = 0.0
 
 
-def _is_aside(tag: str, rest: str, parent: Node) -> bool:
-    if parent.aside or tag in FURNITURE:
-        return True
+#: How surely an element is furniture: by its tag, or by names that a layout may have too.
+NOT, NAMED, NAMED_READERS, SURELY = range(4)
+
+
+def _aside(tag: str, rest: str, parent: Node) -> int:
+    if parent.aside == SURELY or tag in FURNITURE:
+        return SURELY
     words = {tag} & OUTSIDE
     for found in LABELS.findall(rest) if rest else ():
-        words |= set(re.split(r"[^a-z]+", "".join(found).lower()))
-    if words & FURNITURE_NAMES:
-        return tag not in ARTICLES and tag not in ("body", "html")
-    return bool(words & OUTSIDE) and not _within(parent, ARTICLES)
+        for name in "".join(found).lower().split():
+            parts = re.findall("[a-z]+", name)
+            if parts and parts[0] not in STATE_FIRST and parts[-1] not in STATE_LAST:
+                words.update(parts)
+    if tag == "form" or words & FURNITURE_NAMES:
+        return NAMED_READERS if words & READERS else NAMED
+    return NAMED if words & OUTSIDE and not _within(parent, ARTICLES) else NOT
+
+
+def _settle(nodes: list[Node], blocks: list[list[tuple[Node, str, int]]]) -> None:
+    """Set aside what has a name of furniture, except layouts: what holds an
+    article at least half as long as the longest, or elements with most of the
+    unlinked text around: nearly all of it beside an article and for comments."""
+    for node, _, size in (piece for block in blocks for piece in block):
+        if not node.linked and node.aside != SURELY:
+            node.free += size
+    for node in reversed(nodes[1:]):
+        above = node.parent
+        above.free += node.free
+        # An article within another or named like furniture is a comment or a teaser.
+        counts = node.tag in ARTICLES and not node.aside
+        above.article = max(above.article, node.article or counts * node.free) if above.tag != "article" else 0
+    for node in nodes[1:]:
+        if node.parent.aside:
+            node.aside = SURELY
+        elif node.tag in ARTICLES:
+            node.aside = NOT
+        elif node.aside in (NAMED, NAMED_READERS):
+            around = _within(node.parent, ARTICLES) or nodes[0]
+            least = 0.9 if around.article or node.aside == NAMED_READERS else 0.5
+            if node.article and 2 * node.article >= around.article or node.children and node.free > least * around.free:
+                node.aside = NOT
 
 
 def _within(node: Node | None, tags: set[str]) -> Node | None:
@@ -82,8 +120,8 @@ def parse(page: str) -> tuple[list[Node], list[tuple[Node, str]]]:
     nodes, blocks, pieces, here, at = [root], [], [], root, 0
 
     def flush() -> None:
-        for owner, text in _joined(pieces):
-            blocks.append((owner, text))
+        if pieces:
+            blocks.append(pieces.copy())
         pieces.clear()
 
     def close(tags: set[str], limits: set[str]) -> None:
@@ -98,7 +136,8 @@ def parse(page: str) -> tuple[list[Node], list[tuple[Node, str]]]:
         found = MARKUP.search(page, at)
         start = found.start() if found else len(page)
         if start > at:
-            pieces.append((here, page[at:start]))
+            text = page[at:start]
+            pieces.append((here, text, len(" ".join(text.split()))))
         if not found:
             break
         at, name = found.end(), found["name"]
@@ -109,7 +148,7 @@ def parse(page: str) -> tuple[list[Node], list[tuple[Node, str]]]:
             continue
         tag = name.lower()
         if tag == "br":
-            pieces.append((here, " "))
+            pieces.append((here, " ", 0))
             continue
         if tag not in INLINE:
             flush()
@@ -124,7 +163,7 @@ def parse(page: str) -> tuple[list[Node], list[tuple[Node, str]]]:
         if tag not in INLINE and here.tag != "head":
             close({"p"}, HOLDS)
         close(CLOSES.get(tag, set()), HOLDS - CLOSES.get(tag, set()))
-        node = Node(tag, here, _is_aside(tag, rest, here))
+        node = Node(tag, here, _aside(tag, rest, here))
         here.children.append(node)
         nodes.append(node)
         if tag in RAW:
@@ -133,20 +172,20 @@ def parse(page: str) -> tuple[list[Node], list[tuple[Node, str]]]:
         elif tag not in VOID and not rest.endswith("/"):
             here = node
     flush()
-    return nodes, blocks
+    _settle(nodes, blocks)
+    return nodes, [found for block in blocks for found in _joined(block)]
 
 
-def _joined(pieces: list[tuple[Node, str]]):
-    """The pieces of one block as text, for what is set aside and what is not."""
-    kept = [(node, text) for node, text in pieces if not node.aside]
-    text = " ".join(unescape("".join(t for _, t in kept)).split())
+def _joined(pieces: list[tuple[Node, str, int]]):
+    """The text of one block without what is set aside, and its element."""
+    kept = [piece for piece in pieces if not piece[0].aside]
+    text = " ".join(unescape("".join(t for _, t, _ in kept)).split())
     if text:
-        for node, piece in kept:
-            size = len(" ".join(piece.split()))
+        for node, _, size in kept:
             node.chars += size
-            if _within(node, {"a"}):
+            if node.linked:
                 node.link_chars += size
-        yield next(node for node, piece in kept if piece.strip()), text
+        yield next(node for node, _, size in kept if size), text
 
 
 def _weigh(nodes: list[Node]) -> None:

@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +38,10 @@ SENSITIVE = {
     "apikey": 2, "auth": 1, "authorization": 2, "bearer": 2, "credential": 2, "credentials": 2, "passphrase": 3,
     "passwd": 3, "password": 3, "private": 1, "pwd": 3, "salt": 1, "secret": 3, "signing": 1, "token": 2,
 }
+#: For each of these levels, how random a literal must look and how long it must be.
+LEAST = {1: (0.85, 10), 2: (0.8, 8), 3: (0.7, 6)}
+#: What weaker names often hold instead of a secret, such as oauth2.
+NUMBERED_WORD = re.compile(r"[A-Z]?[a-z._/-]+[0-9]{1,3}")
 #: These say it only beside another word, as in access_key.
 WITH_KEY = {"access", "api", "auth", "client", "encryption", "master", "private", "secret", "service", "signing"}
 PLACEHOLDER = re.compile(r"(?i)^(?:null|none|true|false|undefined|changeme|example|test|your[_-].*|x+|\*+|\$.*|<.*)$")
@@ -55,12 +60,39 @@ def sensitivity(name: str) -> int:
     return max([keyed, *(SENSITIVE.get(w, 0) for w in words)])
 
 
+def alphabet(literal: str) -> int:
+    """How many characters the literal seems to be drawn from."""
+    if re.fullmatch("[0-9]*[a-f][0-9a-f]*|[0-9]*[A-F][0-9A-F]*", literal):
+        return 16
+    sizes = {"[0-9]": 10, "[a-z]": 26, "[A-Z]": 26, "[^0-9A-Za-z]": 2}
+    return sum(size for part, size in sizes.items() if re.search(part, literal))
+
+
+@lru_cache(10_000)
+def expected_bits(n: int, size: int) -> float:
+    """Bits per character that the letter counts of ``n`` random characters of
+    an alphabet have on average."""
+    if n > 256:
+        return math.log2(size) - (size - 1) / (2 * n * math.log(2))
+    each = (math.comb(n, c) * (1 / size) ** c * (1 - 1 / size) ** (n - c) * c * math.log2(c) for c in range(1, n + 1))
+    return math.log2(n) - size / n * sum(each)
+
+
 def randomness(literal: str) -> float:
-    """Bits per character of the literal's own letter counts, times its share
-    of what a random literal of its length would have."""
-    n = len(literal)
-    bits = -sum(c / n * math.log2(c / n) for c in Counter(literal).values())
-    return bits / math.log2(min(n, 64)) if n > 1 else 0.0
+    """Bits per character of the literal's own letter counts, as a share of what
+    a random literal of its length and alphabet has."""
+    n, size = len(literal), alphabet(literal)
+    if n < 2 or size < 3:
+        return 0.0
+    return -sum(c / n * math.log2(c / n) for c in Counter(literal).values()) / expected_bits(n, size)
+
+
+def is_secret(level: int, value: str) -> bool:
+    """Whether a literal that reaches a name of this level counts as a secret."""
+    if not level or " " in value or not re.search("[0-9]", value) or PLACEHOLDER.match(value):
+        return False
+    least, shortest = LEAST[level]
+    return len(value) >= shortest and (level == 3 or not NUMBERED_WORD.fullmatch(value)) and randomness(value) >= least
 
 
 def assignments(text: str) -> list[tuple[str, str, int, int, bool]]:
@@ -79,7 +111,7 @@ def assignments(text: str) -> list[tuple[str, str, int, int, bool]]:
     return pairs
 
 
-def literal_spans(text: str, least: float = 2.2) -> list[Span]:
+def literal_spans(text: str) -> list[Span]:
     """Literals that reach sensitive names, scored by name and randomness."""
     known: dict[str, tuple[str, int, int]] = {}
     spans = []
@@ -87,9 +119,7 @@ def literal_spans(text: str, least: float = 2.2) -> list[Span]:
         literal = known.get(value, (value, start, end)) if not quoted else (value, start, end)
         known[name] = literal
         value, start, end = literal
-        level = sensitivity(name)
-        mixed = bool(re.search(r"[0-9]", value)) and " " not in value
-        if level and len(value) >= 6 and mixed and not PLACEHOLDER.match(value) and level * randomness(value) >= least:
+        if is_secret(sensitivity(name), value):
             spans.append(("literal", start, end))
     return list(dict.fromkeys(spans))
 

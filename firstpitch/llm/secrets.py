@@ -1,8 +1,8 @@
 """Find secrets in text that may hold source code or configuration.
 
 Three fixed patterns come first. Then assignments are read: ``name = literal``,
-``name: literal`` and ``"name": "literal"``, as in code, INI, YAML and JSON. A
-name on the right stands for the literal last given to it, so that
+``name: type = literal``, ``name: literal`` and ``"name": "literal"``, as in
+code, INI, YAML and JSON. A name on the right stands for the literal last given to it, so that
 ``k = "..."; api_secret = k`` marks the first literal. A literal counts by how
 sensitive the names it reaches are and how random it looks.
 
@@ -32,6 +32,15 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 NAME = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789_.-"
 VALUE = re.compile(r"""[ \t]*(?:"([^"\n]*)"|'([^'\n]*)'|([A-Za-z0-9+/_.=~$-]+))""")
 OPERATOR = re.compile(r":=|=>|[:=](?![:=/])")
+#: What may be a type between a colon and an equals sign, bounded so that reading stays linear.
+ANNOTATION = re.compile(r"""([^=\n"]{1,200}+)=(?![=>~])([ \t]*+)(?=\S)""")
+BRACKETS = re.compile(r"\[[^][]*\]|<[^<>]*>|\([^()]*\)")
+TYPE = re.compile(
+    r"(?:[&*]\s*)*(?:'\w+\s+)?(?:(?:mut|dyn|const|readonly|static|unsigned|final)\s+)*(?:[^\W\d][\w.:]*)?[?!*]*"
+    r"(?:\s*[|&]\s*[^\W\d][\w.:]*[?!]*)*"
+)
+#: Types of text, which are no names for the literal after them.
+TEXT_TYPES = {"str", "string", "text", "bytes", "any", "object", "none", "null", "undefined", "optional", "final", "char", "charsequence", "u8"}
 
 #: How much each word in a name says that its value is secret.
 SENSITIVE = {
@@ -95,17 +104,29 @@ def is_secret(level: int, value: str) -> bool:
     return len(value) >= shortest and (level == 3 or not NUMBERED_WORD.fullmatch(value)) and randomness(value) >= least
 
 
+def typed_value(text: str, at: int) -> int:
+    """Where the value starts if a type and an equals sign stand at ``at``, else ``at``."""
+    found = ANNOTATION.match(text, at)
+    if not found or found[2] and not found[1][-1].isspace():  # as in "c2VjcmV0MQ== next"
+        return at
+    kind, shorter = found[1], BRACKETS.sub("", found[1])
+    while kind != shorter:
+        kind, shorter = shorter, BRACKETS.sub("", shorter)
+    return found.end() if TYPE.fullmatch(kind.strip()) else at
+
+
 def assignments(text: str) -> list[tuple[str, str, int, int, bool]]:
     """(name, value, start, end, quoted) of every assignment, in order."""
-    pairs, last = [], 0
+    pairs, last, colon = [], 0, False
     for m in OPERATOR.finditer(text):
         at = m.start()
         stop = before(text, " \t", last, at)
         stop -= stop > last and text[stop - 1] in "\"'"
         start = before(text, NAME, last, stop)
-        value = VALUE.match(text, m.end())
-        last = m.end()
-        if start < stop and value:
+        value = VALUE.match(text, typed_value(text, m.end()) if m[0] == ":" else m.end())
+        typed = m[0] == "=" and colon and text[start:stop].lower() in TEXT_TYPES
+        last, colon = m.end(), m[0] == ":"
+        if start < stop and value and not typed:
             group = value.lastindex
             pairs.append((text[start:stop], value[group], value.start(group), value.end(group), group < 3))
     return pairs

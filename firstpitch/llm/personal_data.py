@@ -5,8 +5,8 @@ field then reads the runs of words that hold digits or an at sign: it scores
 whole candidate segments of up to ``LONGEST`` words by their features, and
 dynamic programming picks the boundaries and kinds of all segments of a run
 together. It finds forms that the patterns miss, such as numbers written
-without a country code. Its weights are fitted on a bounded sample of the same
-corpus, with the patterns' own matches and rewritten forms of them as labels.
+without a country code. Its weights are fitted on a bounded sample of the whole
+corpus, shared out among the kinds, with the patterns' own matches and rewritten forms of them as labels.
 
 Defined cases: null and empty texts have no spans; every text is read whole and
 in time proportional to its length; a corpus without any match has no model and
@@ -15,12 +15,17 @@ only the patterns apply; repeated rows give repeated results.
 
 from __future__ import annotations
 
+import bisect
+import heapq
 import math
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,8 +43,13 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 CHUNK = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+")
 EDGE_LEFT, EDGE_RIGHT = "\"'<[{,;:", "\"'>]},;:.!?"
 LONGEST = 5
+#: Runs of each kind that one document adds to the training sample at most.
+FROM_EACH = 4
 NONE = "none"
 
+#: Kind, hash, text and listed spans of a run to learn from.
+Example = tuple[str, int, str, str]
+
 
 def luhn(digits: str) -> bool:
     total = sum(map(int, digits[-1::-2])) + sum(sum(divmod(2 * int(d), 10)) for d in digits[-2::-2])
@@ -177,15 +187,43 @@ def rewritten(kind: str, value: str, dice: random.Random) -> str:
 
 
 def examples(text: str) -> list[tuple[str, list[Span]]]:
-    """The text of each run with the base spans inside it."""
-    base, found = base_spans(text), []
+    """The text of each run with the base spans inside it; long runs in pieces."""
+    base, found = sorted(base_spans(text), key=lambda s: s[1:]), []
+    starts = [a for _, a, _ in base]
     for run in runs(text):
-        a, b = run[0][0], run[-1][1]
-        if len(run) <= 12 and b - a <= 300:
-            found.append((text[a:b], [(k, s - a, e - a) for k, s, e in base if a <= s and e <= b]))
+        for i in range(0, len(run), 12):
+            a, b = run[i][0], run[min(i + 12, len(run)) - 1][1]
+            first, last = bisect.bisect_left(starts, a), bisect.bisect_left(starts, b)
+            cut = first and base[first - 1][2] > a or any(e > b for _, _, e in base[first:last])
+            if b - a <= 300 and not cut:
+                found.append((text[a:b], [(k, s - a, e - a) for k, s, e in base[first:last]]))
     return found
 
 
+def lowest(found: Iterable[Example], most: int) -> list[Example]:
+    """Of each kind the ``most`` different examples with the lowest hashes."""
+    kinds = defaultdict(set)
+    for example in found:
+        kinds[example[0]].add(tuple(example))
+    return [example for kind in sorted(kinds) for example in heapq.nsmallest(most, kinds[kind])]
+
+
+def _sample(most: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best: list[Example] = []
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                start = zlib.crc32((text or "").encode())  # a run counts once for each text that has it
+                each = [(k, zlib.crc32(t.encode(), start), t, listed(spans, KINDS)) for t, spans in examples(text) for k in {k for k, _, _ in spans} or {NONE}]
+                best += lowest(each, FROM_EACH) if len(each) > FROM_EACH else each
+            best = lowest(best, most)
+        columns = zip(*best, strict=True) if best else [()] * 4
+        types = pa.string(), pa.int64(), pa.string(), pa.string()
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["kind", "h", "text", "spans"])
+
+    return run
+
+
 def train(labelled: list[tuple[str, list[Span]]], rounds: int = 6, rate: float = 0.3, seed: int = 3) -> Model | None:
     """Fit the field on labelled runs, each once as it is and once rewritten."""
     dice, rows = random.Random(seed), []
@@ -206,23 +244,31 @@ def train(labelled: list[tuple[str, list[Span]]], rounds: int = 6, rate: float =
     return model
 
 
-def fit(docs: DataFrame, key: str, text: str, documents: int = 2_000, most_runs: int = 400) -> Model | None:
-    """Train on up to ``most_runs`` runs of the up to ``documents`` documents with
-    the lowest key hashes among those that hold an at sign or four digits."""
+def fit(docs: DataFrame, text: str, most_runs: int = 400) -> Model | None:
+    """Train on up to ``most_runs`` runs from all documents, taken in
+    turn from those with each kind of match and those without any."""
     body = F.col(f"`{text}`").cast("string")
-    holding = docs.filter(body.rlike("@|[0-9].?[0-9].?[0-9].?[0-9]")).select(body.alias("text"), F.xxhash64(F.col(f"`{key}`")).alias("h"))
-    sample = holding.orderBy("h", "text").limit(documents).select("text", "h")
-    kind = "found array<struct<text:string,spans:array<struct<kind:string,a:int,b:int>>>>, h long"
-    found = map_rows(sample, lambda body, h: ([{"text": t, "spans": [dict(zip("kind a b".split(), s)) for s in spans]} for t, spans in examples(body)], h), kind)
-    rows = found.select("h", F.explode("found").alias("x")).orderBy("h", "x.text").limit(most_runs).collect()
-    return train([(r.x.text, [tuple(s) for s in r.x.spans]) for r in rows])
+    found = docs.filter(body.rlike("[@0-9]")).select(body).mapInArrow(_sample(most_runs), "kind string, h long, text string, spans string")
+
+    def merged(one: list[Example], two: list[Example]) -> list[Example]:
+        return lowest(one + two, most_runs)
+
+    # Merged in steps, so that no task or driver holds the samples of all tasks.
+    sample = found.rdd.mapPartitions(lambda rows: [lowest(rows, most_runs)]).treeAggregate([], merged, merged)
+    turns, seen = [], Counter()
+    for kind, h, words, spans in sample:
+        turns.append((seen[kind], kind == NONE, kind, h, words, spans))
+        seen[kind] += 1
+    chosen = list(dict.fromkeys(turn[3:] for turn in sorted(turns)))[:most_runs]
+    parts = [(words, [span.split(":") for span in spans.split(",") if span]) for _, words, spans in chosen]
+    return train([(words, [(k, int(a), int(b)) for k, a, b in spans]) for words, spans in parts])
 
 
 def scan(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, n_email, n_ip, n_card, n_phone, base_sha256, spans) of every text.
     The segments that the field finds are added to ``spans`` where they overlap no
     match of the fixed patterns."""
-    kind, model = dict(docs.dtypes)[key], fit(docs, key, text)
+    kind, model = dict(docs.dtypes)[key], fit(docs, text)
 
     def each(doc, body):
         body = body or ""

@@ -250,7 +250,18 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, key: str =
 
 
 def one_of_each(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with one document of each group: the one with the smallest key."""
-    groups = similar_groups(docs, size, percent, key, text)
-    dropped = durable(groups.filter("component_id != doc").select(F.col("doc").alias("_doc")).distinct())
-    return docs.join(small(dropped, MOST_IDS), F.col(f"`{key}`").cast("long") == F.col("_doc"), "left_anti")
+    """``docs`` with one row of each group: the one with the smallest key. Rows are
+    told apart by key and text, so keys may be shared; of equal rows one stays."""
+    marked = docs.withColumn("_row", F.xxhash64(F.col(f"`{key}`"), F.col(f"`{text}`").cast("string")))
+    groups = similar_groups(marked, size, percent, "_row", text).filter("n_shingles > 0")
+    rows = durable(groups.groupBy(F.col("doc").alias("_row"), "component_id").agg(F.count("*").alias("copies")))
+    keys = marked.select("_row", F.col(f"`{key}`").alias("key")).distinct()
+    firsts = rows.join(keys, "_row").groupBy("component_id").agg(F.min(F.struct("key", "_row")).alias("first")).select("first._row")
+    dropped = durable(rows.select("_row").join(firsts, "_row", "left_anti"))
+    kept = marked.join(small(dropped, MOST_IDS), "_row", "left_anti")
+    repeated = durable(rows.filter("copies > 1").select("_row"))
+    if not repeated.isEmpty():
+        repeated = small(repeated, MOST_IDS)
+        once = kept.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])
+        kept = kept.join(repeated, "_row", "left_anti").unionByName(once)
+    return kept.select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -76,3 +76,10 @@ def test_one_document_of_each_group_stays(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert sorted(r.doc_id for r in one_of_each(docs).collect()) == [1, 3, 4, 5]
     assert one_of_each(docs.limit(0)).count() == 0
+
+
+def test_repeated_rows_and_shared_keys(spark):
+    copy, near, own = "a b c d e f g h", "A b c d e f g h", "other words stand here now"
+    rows = [(2, copy), (2, copy), (3, near), (3, own), (3, own), (1, "x y z u v w"), (1, near), (4, None), (4, None)]
+    found = one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, found), key=str) == sorted([(1, near), (1, "x y z u v w"), (3, own), (4, None), (4, None)], key=str)

@@ -145,7 +145,11 @@ def contamination(docs: DataFrame, items: DataFrame, doc: str = "doc_id", text:
     )
 
 
-def without_benchmark(docs: DataFrame, items: DataFrame, doc: str = "doc_id", **settings) -> DataFrame:
-    """The documents without any exact match, unchanged."""
-    found = contamination(docs, items, doc=doc, **settings)
+def without_benchmark(
+    docs: DataFrame, items: DataFrame, doc: str = "doc_id", size: int = 10, item_text: str = "text", **settings
+) -> DataFrame:
+    """The documents without any exact match of ``size`` words, unchanged. Shorter
+    items are left out: their few words also stand in texts that never saw them."""
+    words = F.filter(terms_of(text_or_empty(item_text)), lambda w: w != "")
+    found = contamination(docs, items.filter(F.size(words) >= size), doc=doc, size=size, item_text=item_text, **settings)
     return found.filter(~F.col("contaminated")).select(*[F.col(f"`{c}`") for c in docs.columns])

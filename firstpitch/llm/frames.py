@@ -13,9 +13,9 @@ SPACES = " \t\n\x0b\f\r"
 SPACE_RUN = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 
-#: Rows a table may have to be sent to every executor; at up to about 100
-#: bytes a row that is 10 MB.
+#: Rows and bytes a table may have to be sent to every executor.
 BROADCAST_ROWS = 100_000
+BROADCAST_BYTES = 32_000_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -32,10 +32,13 @@ def durable(df: DataFrame) -> DataFrame:
 
 
 def small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint if it has at most ``rows`` rows; beyond
-    that it is left to a shuffled join, whose hot keys adaptive execution
-    splits. Pass a cheap frame, such as a durable one: it is counted."""
-    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+    """``df`` with a broadcast hint if it has at most ``rows`` rows and
+    ``BROADCAST_BYTES`` bytes (of its values as JSON text); beyond that it is left
+    to a shuffled join, whose hot keys adaptive execution splits. Pass a cheap
+    frame, such as a durable one: it is measured."""
+    size = F.octet_length(F.to_json(F.struct(*[F.col(f"`{c}`").alias(str(i)) for i, c in enumerate(df.columns)])))
+    found = df.limit(rows + 1).agg(F.count("*").alias("rows"), F.coalesce(F.sum(size), F.lit(0)).alias("bytes")).first()
+    return F.broadcast(df) if found.rows <= rows and found.bytes <= BROADCAST_BYTES else df
 
 
 def text_or_empty(text: str) -> Column:

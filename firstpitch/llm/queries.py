@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstpitch.llm import decontamination, html_text, line_dedup, mixing, ngram_join, personal_data, quality, secrets, sharding
+from firstpitch.llm import decontamination, html_text, line_dedup, mixing, ngram_join, personal_data, quality, secrets, sharding, simhash
 from firstpitch.llm.frames import read_table, text_or_empty
 
 
@@ -56,6 +56,12 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     return ngram_join.similar_groups(docs, size=3, percent=90).withColumnRenamed("doc", "doc_id")
 
 
+def similar_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint of every document and the group of nearly equal ones it is in."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return simhash.similar_groups(docs).withColumnRenamed("doc", "doc_id")
+
+
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document holds personal data."""
     return personal_data.scan(read_table(spark, folder, "documents").select("doc_id", "text"))

@@ -56,6 +56,13 @@ def without(df: DataFrame, *names: str) -> list[Column]:
     return [F.col(f"`{c}`") for c in df.columns if c.lower() not in drop]
 
 
+def apart(docs: DataFrame, *needed: str) -> DataFrame:
+    """The columns ``needed`` of ``docs``, and every row whole in the column
+    ``_given``, where no result can clash with it."""
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_given")
+    return docs.select(whole, *[F.col(f"`{c}`") for c in dict.fromkeys(needed)])
+
+
 def map_rows(df: DataFrame, each, schema: str) -> DataFrame:
     """Apply ``each(*values) -> tuple`` to every row in Arrow batches; for steps
     that columns can't express."""

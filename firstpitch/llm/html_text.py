@@ -2,8 +2,8 @@
 
 A page becomes a tree of elements. Site furniture (menus, forms, adverts,
 reader comments and the like) is set aside by element and class names, unless
-it turns out to be a layout that holds the text. Every remaining element has a density: its characters per tag, lowered where many of
-them belong to links. The element whose children's densities add up to most
+it turns out to be a layout that holds the text. Every remaining element has a
+density: its characters per tag, lowered where many of them belong to links. The element whose children's densities add up to most
 holds the text; the lowest density on the path from the densest element to
 the body is the threshold that other parts must reach to be searched as well.
 
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import defaultdict
 from html import unescape
 
 from pyspark.sql import DataFrame
@@ -54,10 +55,12 @@ HOLDS = {"table", "ul", "ol", "dl", "div", "section", "article", "main", "body",
 
 
 class Node:
-    __slots__ = ("tag", "parent", "children", "aside", "linked", "free", "article", "chars", "link_chars", "tags", "link_tags", "density", "score")
+    __slots__ = ("tag", "parent", "children", "depth", "within", "aside", "linked", "free", "article", "chars", "link_chars", "tags", "link_tags", "density", "score")
 
     def __init__(self, tag: str, parent: Node | None, aside: int):
         self.tag, self.parent, self.aside, self.children = tag, parent, aside, []
+        self.depth = parent.depth + 1 if parent else 0
+        self.within: Node | None = self if tag in ARTICLES else parent and parent.within  # the nearest article around
         self.linked = tag == "a" or bool(parent) and parent.linked
         self.free = self.article = 0  # unlinked characters inside, and in the longest article inside
         self.chars = self.link_chars = self.tags = self.link_tags = 0
@@ -79,7 +82,7 @@ def _aside(tag: str, rest: str, parent: Node) -> int:
                 words.update(parts)
     if tag == "form" or words & FURNITURE_NAMES:
         return NAMED_READERS if words & READERS else NAMED
-    return NAMED if words & OUTSIDE and not _within(parent, ARTICLES) else NOT
+    return NAMED if words & OUTSIDE and not parent.within else NOT
 
 
 def _settle(nodes: list[Node], blocks: list[list[tuple[Node, str, int]]]) -> None:
@@ -101,36 +104,36 @@ def _settle(nodes: list[Node], blocks: list[list[tuple[Node, str, int]]]) -> Non
         elif node.tag in ARTICLES:
             node.aside = NOT
         elif node.aside in (NAMED, NAMED_READERS):
-            around = _within(node.parent, ARTICLES) or nodes[0]
+            around = node.parent.within or nodes[0]
             least = 0.9 if around.article or node.aside == NAMED_READERS else 0.5
             if node.article and 2 * node.article >= around.article or node.children and node.free > least * around.free:
                 node.aside = NOT
 
 
-def _within(node: Node | None, tags: set[str]) -> Node | None:
-    while node and node.tag not in tags:
-        node = node.parent
-    return node
-
-
 def parse(page: str) -> tuple[list[Node], list[tuple[Node, str]]]:
     """All elements in page order, and the text blocks with the element each
     belongs to. A block ends where a block element starts or ends."""
     root = Node("html", None, False)
     nodes, blocks, pieces, here, at = [root], [], [], root, 0
+    unclosed: dict[str, list[Node]] = defaultdict(list)  # open elements by tag, the innermost last
 
     def flush() -> None:
         if pieces:
             blocks.append(pieces.copy())
         pieces.clear()
 
+    def innermost(tags: set[str]) -> int:
+        return max((unclosed[t][-1].depth for t in tags if unclosed[t]), default=0)
+
     def close(tags: set[str], limits: set[str]) -> None:
+        """End the innermost open element of ``tags`` and all within it, unless
+        one of ``limits`` lies between."""
         nonlocal here
-        node = here
-        while node.parent and node.tag not in tags and node.tag not in limits:
-            node = node.parent
-        if node.parent and node.tag in tags:
-            here = node.parent
+        depth = innermost(tags)
+        if depth and depth >= innermost(limits):
+            while here.depth >= depth:
+                unclosed[here.tag].pop()
+                here = here.parent
 
     while at < len(page):
         found = MARKUP.search(page, at)
@@ -171,6 +174,7 @@ def parse(page: str) -> tuple[list[Node], list[tuple[Node, str]]]:
             at = closing.end() if closing else len(page)
         elif tag not in VOID and not rest.endswith("/"):
             here = node
+            unclosed[tag].append(node)
     flush()
     _settle(nodes, blocks)
     return nodes, [found for block in blocks for found in _joined(block)]
@@ -233,15 +237,15 @@ def _content(body: Node) -> list[Node]:
         if id(node) not in best or node.density < least:
             continue
         top = best[id(node)]
-        article = _within(top, ARTICLES)
+        article = top.within
         if article and _holds(node, article):
             top = article
         chosen.append(top)
         while top is not node:  # what lies beside the path to it is searched as well
             stack += [c for c in top.parent.children if c is not top]
             top = top.parent
-    if _within(chosen[0], ARTICLES):  # the page marks its text; the rest is not part of it
-        return [c for c in chosen if _within(c, ARTICLES)]
+    if chosen[0].within:  # the page marks its text; the rest is not part of it
+        return [c for c in chosen if c.within]
     return chosen
 
 

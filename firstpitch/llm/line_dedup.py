@@ -10,10 +10,12 @@ place of each passage is found by an aggregate, and all later ones are deleted.
 Copies are never paired with each other, so a passage that a third of all
 documents share costs one row each.
 
-"Earlier" means by document key, then by line. Defined cases: null text stays
-null, blank lines are never deleted nor counted; rows repeated under one key
-are one document and keep or lose the same lines; an empty table gives an empty
-result; input columns named like a result column are replaced by it.
+"Earlier" means by document key, then by line. A later passage that overlaps the
+first copy stays, or it would take lines from it. Defined cases: null text stays
+null, blank lines are never deleted nor counted; rows are told apart by key and
+text, and equal rows are one document that keeps or loses the same lines; an empty
+table gives an empty result; input columns named like a result column are replaced
+by it.
 """
 
 from __future__ import annotations
@@ -29,6 +31,11 @@ RESULT = ("clean_text", "n_lines", "n_deleted")
 MOST_HASHES = 500_000
 
 
+def _row(key: str, text: str) -> Column:
+    """What tells documents apart and puts them in order."""
+    return F.struct(F.col(f"`{key}`").alias("key"), F.xxhash64(F.col(f"`{text}`").cast("string")).alias("text"))
+
+
 def _lines(text: str) -> Column:
     """The lines with a word: their index in the text, hash and word count."""
     trimmed = lambda line: F.btrim(line, F.lit(SPACES))
@@ -55,7 +62,7 @@ def fingerprints(docs: DataFrame, run: int, run_words: int, key: str, text: str)
         long = F.filter(F.transform(lines, lambda x, i: F.when(x["words"] >= alone, i)), lambda i: i.isNotNull())
         return F.array_union(F.transform(windows, lowest), long)
 
-    split = docs.select(F.col(f"`{key}`").alias("doc"), _lines(text).alias("lines"))
+    split = docs.select(_row(key, text).alias("doc"), _lines(text).alias("lines"))
     picked = split.select("doc", "lines", F.explode(let(F.col("lines"), minima)).alias("at"))
     first = F.greatest(F.col("at") - run + 1, F.lit(0))
     return picked.select(
@@ -80,11 +87,12 @@ def repeated_lines(docs: DataFrame, run: int = 3, run_words: int = 50, key: str
     spans = durable(
         matched.select("doc", F.explode(passages(F.col("around"))).alias("span"))
         .select("doc", F.col("span.i").alias("lines"), F.xxhash64("span.h").alias("passage"))
-        .withColumn("place", F.struct("doc", F.element_at("lines", 1).alias("line")))
+        .withColumn("place", F.struct("doc", F.element_at("lines", 1).alias("line"), F.element_at("lines", -1).alias("last")))
         .distinct()
     )
     first = spans.groupBy("passage").agg(F.min("place").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    later = spans.join(first, "passage").filter(F.col("place") > F.col("first"))
+    overlaps = (F.col("place.doc") == F.col("first.doc")) & (F.col("place.line") <= F.col("first.last"))
+    later = spans.join(first, "passage").filter((F.col("place") > F.col("first")) & ~overlaps)
     return later.groupBy("doc").agg(F.array_distinct(F.flatten(F.collect_set("lines"))).alias("lines"))
 
 
@@ -94,7 +102,7 @@ def without_repeats(docs: DataFrame, run: int = 3, run_words: int = 50, key: str
     found = durable(repeated_lines(docs, run, run_words, key, text).select(F.col("doc").alias("_doc"), F.col("lines").alias("_delete")))
     lines = F.split(F.col(f"`{text}`").cast("string"), "\n")
     kept = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("_delete", i)), "\n")
-    joined = docs.select(*without(docs, *RESULT)).join(small(found), F.col(f"`{key}`").eqNullSafe(F.col("_doc")), "left")
+    joined = docs.select(*without(docs, *RESULT)).join(small(found), _row(key, text) == F.col("_doc"), "left")
     return joined.select(
         *without(docs, *RESULT),
         F.when(F.col("_delete").isNull(), F.col(f"`{text}`").cast("string")).otherwise(kept).alias("clean_text"),

@@ -10,7 +10,8 @@ draws of that source would take. Reruns draw the same copies.
 Defined cases: null text has size 0 and takes part with no words; a null source
 is a source of its own, ordered last; a source without words has rate 0;
 repeated rows with one key share one draw; an empty table gives an empty
-result; input columns named like a result column are replaced by it.
+result. In a report input columns named like a result column are replaced by
+it; mixed documents keep all their columns.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firstpitch.llm.frames import durable, small, without, word_count
+from firstpitch.llm.frames import apart, durable, small, without, word_count
 
 RESULT = ("size", "source_size", "target", "rate", "copies")
 
@@ -109,11 +110,8 @@ def with_copies(
     return joined.withColumn("copies", copies).drop("_mixed", "extra")
 
 
-def mix(docs: DataFrame, **settings) -> DataFrame:
-    """The mixed corpus: every document as often as ``with_copies`` says, with
-    the columns of ``docs``."""
-    counted = with_copies(docs, **settings)
-    kept = counted.filter(F.col("copies") > 0)
-    repeated = kept.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))))
-    given = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in RESULT]
-    return repeated.select(*given)
+def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", **settings) -> DataFrame:
+    """The mixed corpus: every document, unchanged, as often as ``with_copies`` says."""
+    counted = with_copies(apart(docs, key, text, source), key, text, source, **settings)
+    repeated = counted.filter(F.col("copies") > 0).select("_given", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))))
+    return repeated.select("_given.*")

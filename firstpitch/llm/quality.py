@@ -9,8 +9,9 @@ Everything is computed within a row, so nothing is shuffled and one long text
 costs its own length only.
 
 Defined cases: null and empty texts have no words, all counts are 0 and they
-are rejected; lines without a word are ignored; input columns named like a
-result column are replaced by it.
+are rejected; lines without a word are neither counted nor removed. In a report
+input columns named like a result column are replaced by it; cleaned documents
+keep all their columns.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firstpitch.llm.frames import SPACE_RUN, SPACES, text_or_empty, without
+from firstpitch.llm.frames import SPACE_RUN, SPACES, apart, text_or_empty, without
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 RESULT = (*MEASURES, "base_failed", "clean_text", "kept")
@@ -51,6 +52,10 @@ def let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def has_word(line: Column) -> Column:
+    return F.btrim(line, F.lit(SPACES)) != ""
+
+
 def words_of(text: Column) -> Column:
     """The runs of non-space characters of a text, in order."""
     trimmed = F.btrim(text, F.lit(SPACES))
@@ -99,14 +104,14 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     in words, symbols, lines equal to an earlier line, and words in repeated
     three-word windows."""
     body = text_or_empty(text)
-    has_word = lambda line: F.btrim(line, F.lit(SPACES)) != ""
-    split = docs.select(*without(docs, *RESULT), words_of(body).alias("_words"), F.filter(F.split(body, "\n"), has_word).alias("_lines"))
+    split = docs.select(*without(docs, *RESULT), words_of(body).alias("_words"), F.split(body, "\n").alias("_lines"))
+    repeats = lambda lines: F.size(lines) - F.size(F.array_distinct(lines))
     return split.select(
         *without(split, "_words"),
         F.size("_words").cast("long").alias("n_words"),
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         F.regexp_count(body, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
-        (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
+        let(F.filter("_lines", has_word), repeats).cast("long").alias("n_dup_lines"),
         repeated_words(F.col("_words")).alias("n_repeat_words"),
     )
 
@@ -117,15 +122,10 @@ def judge(docs: DataFrame, text: str = "text", least_words: int = 50, most_repea
     ``clean_text`` without the failing lines, and ``kept``: false if the base
     rules fail or the lines removed hold over ``most_lost`` of the text."""
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
-    good = F.filter("_lines", lambda line: ~line_fails(F.btrim(line, F.lit(SPACES))))
-    cleaned = (
-        measure(docs, text)
-        .withColumn("base_failed", failed)
-        .withColumn("_good", good)
-        .withColumn("clean_text", F.when(F.size("_good") == F.size("_lines"), text_or_empty(text)).otherwise(F.array_join("_good", "\n")))
-    )
+    good = F.filter("_lines", lambda line: ~has_word(line) | ~line_fails(F.btrim(line, F.lit(SPACES))))
+    cleaned = measure(docs, text).withColumn("base_failed", failed).withColumn("clean_text", F.array_join(good, "\n"))
     enough = F.length("clean_text") >= (1 - most_lost) * F.length(text_or_empty(text))
-    return cleaned.withColumn("kept", ~F.col("base_failed") & enough).drop("_lines", "_good")
+    return cleaned.withColumn("kept", ~F.col("base_failed") & enough).drop("_lines")
 
 
 def clean(docs: DataFrame, text: str = "text", **limits) -> DataFrame:
@@ -133,4 +133,5 @@ def clean(docs: DataFrame, text: str = "text", **limits) -> DataFrame:
     as they were. Rejected documents explode to no row: a filter would be moved
     below the counts, which would then be computed once more for each use."""
     left = F.when(F.col("kept"), F.array("clean_text")).otherwise(F.array().cast("array<string>"))
-    return judge(docs, text, **limits).select(*[F.explode(left).alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns])
+    judged = judge(apart(docs, text), text, **limits)
+    return judged.select(*[F.explode(left).alias(c) if c == text else F.col("_given")[c].alias(c) for c in docs.columns])

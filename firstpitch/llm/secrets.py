@@ -3,8 +3,10 @@
 Three fixed patterns come first. Then assignments are read: ``name = literal``,
 ``name: type = literal``, ``name: literal`` and ``"name": "literal"``, as in
 code, INI, YAML and JSON. A name on the right stands for the literal last given to it, so that
-``k = "..."; api_secret = k`` marks the first literal. A literal counts by how
-sensitive the names it reaches are and how random it looks.
+``k = "..."; api_secret = k`` marks the first literal. Literals may hold escaped
+quotes, span lines between triple quotes, and be joined from parts, each of which is
+marked. A literal counts by how sensitive the names it reaches are and how random it
+looks.
 
 Defined cases: null and empty texts have no spans; every text is read whole and
 in time proportional to its length; repeated rows give repeated results.
@@ -30,7 +32,12 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
 NAME = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789_.-"
-VALUE = re.compile(r"""[ \t]*(?:"([^"\n]*)"|'([^'\n]*)'|([A-Za-z0-9+/_.=~$-]+))""")
+QUOTED = r"""(?:[bBfFrRuU]{1,2}(?=["']))?(?:\"{3}(.*?)\"{3}|'{3}(.*?)'{3}|"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)')"""
+VALUE = re.compile(rf"[ \t]*(?:{QUOTED}|([A-Za-z0-9+/_.=~$-]+))", re.S)
+#: A further part of a literal: after an operator that joins text, or beside it on the line.
+PART = re.compile(rf"(?:[ \t]*(?:\+|\.|&)\s*|[ \t]+){QUOTED}", re.S)
+#: Parts read of one literal, bounded so that reading stays linear.
+PARTS = 64
 OPERATOR = re.compile(r":=|=>|[:=](?![:=/])")
 #: What may be a type between a colon and an equals sign, bounded so that reading stays linear.
 ANNOTATION = re.compile(r"""([^=\n"]{1,200}+)=(?![=>~])([ \t]*+)(?=\S)""")
@@ -115,33 +122,45 @@ def typed_value(text: str, at: int) -> int:
     return found.end() if TYPE.fullmatch(kind.strip()) else at
 
 
-def assignments(text: str) -> list[tuple[str, str, int, int, bool]]:
-    """(name, value, start, end, quoted) of every assignment, in order."""
+def literal_at(text: str, at: int) -> tuple[str, tuple[tuple[int, int], ...], bool] | None:
+    """The value that starts at ``at``, where its parts lie, and whether it is quoted."""
+    found = VALUE.match(text, at)
+    if not found:
+        return None
+    group, parts = found.lastindex, []
+    if group == 5:
+        return found[5], (found.span(5),), False
+    while found and len(parts) < PARTS:
+        parts.append(found.span(found.lastindex))
+        found = PART.match(text, found.end())
+    return "".join(re.sub(r"\\(.)", r"\1", text[a:b], flags=re.S) for a, b in parts), tuple(p for p in parts if p[0] < p[1]), True
+
+
+def assignments(text: str) -> list[tuple[str, str, tuple[tuple[int, int], ...], bool]]:
+    """(name, value, places, quoted) of every assignment, in order."""
     pairs, last, colon = [], 0, False
     for m in OPERATOR.finditer(text):
         at = m.start()
         stop = before(text, " \t", last, at)
         stop -= stop > last and text[stop - 1] in "\"'"
         start = before(text, NAME, last, stop)
-        value = VALUE.match(text, typed_value(text, m.end()) if m[0] == ":" else m.end())
         typed = m[0] == "=" and colon and text[start:stop].lower() in TEXT_TYPES
+        if start < stop and not typed and (value := literal_at(text, typed_value(text, m.end()) if m[0] == ":" else m.end())):
+            pairs.append((text[start:stop], *value))
         last, colon = m.end(), m[0] == ":"
-        if start < stop and value and not typed:
-            group = value.lastindex
-            pairs.append((text[start:stop], value[group], value.start(group), value.end(group), group < 3))
     return pairs
 
 
 def literal_spans(text: str) -> list[Span]:
     """Literals that reach sensitive names, scored by name and randomness."""
-    known: dict[str, tuple[str, int, int]] = {}
+    known: dict[str, tuple[str, tuple[tuple[int, int], ...]]] = {}
     spans = []
-    for name, value, start, end, quoted in assignments(text):
-        literal = known.get(value, (value, start, end)) if not quoted else (value, start, end)
+    for name, value, places, quoted in assignments(text):
+        literal = (value, places) if quoted else known.get(value, (value, places))
         known[name] = literal
-        value, start, end = literal
+        value, places = literal
         if is_secret(sensitivity(name), value):
-            spans.append(("literal", start, end))
+            spans += [("literal", start, end) for start, end in places]
     return list(dict.fromkeys(spans))
 
 

@@ -4,7 +4,9 @@ A text is cut into pre-tokens, within which a byte-pair tokenizer works alone.
 Runs of pre-tokens are the leaves of a segment tree that sums characters and
 tokens. An edit finds its leaves by the characters, re-encodes from the last
 boundary that it can't have moved up to the first old boundary met again, and
-updates the sums on the way to the root.
+updates the sums on the way to the root. Where that leaves more than two short leaves
+hold, the region is dealt into short ones and the tree is built anew over all leaves,
+which encodes nothing: a text that grows is re-encoded only near its edits.
 
 Defined cases: null and empty texts have no tokens; edits are applied in order,
 each to the text that the one before left; positions beyond the text's end count
@@ -27,6 +29,8 @@ from firstpitch.llm.frames import map_rows
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPLIT = regex.compile(PATTERN)
 LEAF = 64
+#: Pre-tokens of a leaf where the text was edited.
+SHORT = 8
 
 
 class Counts(dict):
@@ -61,15 +65,18 @@ class TokenTree:
     def __init__(self, text: str, known: Counts):
         self.text, self.known = text, known
         pieces = SPLIT.findall(text)
-        blocks = [pieces[i : i + LEAF] for i in range(0, len(pieces), LEAF)] or [[]]
-        self.leaves = 1 << (len(blocks) - 1).bit_length()
+        blocks = [pieces[i : i + LEAF] for i in range(0, len(pieces), LEAF)]
+        self._plant([(len("".join(block)), sum(map(known.__getitem__, block))) for block in blocks])
+        self.encoded = len(text)
+
+    def _plant(self, sums: list[tuple[int, int]]) -> None:
+        """Build the tree over leaves of the given characters and tokens."""
+        self.leaves = 1 << (max(len(sums), 1) - 1).bit_length()
         self.chars, self.tokens = [0] * (2 * self.leaves), [0] * (2 * self.leaves)
-        for i, block in enumerate(blocks, self.leaves):
-            self.chars[i] = len("".join(block))
-            self.tokens[i] = sum(map(known.__getitem__, block))
+        for i, (chars, tokens) in enumerate(sums, self.leaves):
+            self.chars[i], self.tokens[i] = chars, tokens
         for i in range(self.leaves - 1, 0, -1):
             self._sum(i)
-        self.encoded = len(text)
 
     def _sum(self, i: int) -> None:
         self.chars[i] = self.chars[2 * i] + self.chars[2 * i + 1]
@@ -111,21 +118,27 @@ class TokenTree:
                 edge += self.chars[last]
 
         reach(end)
-        tokens, at = 0, begin
+        sums, at = [], begin
         while at < len(self.text):
             reach(at - moved)
             if edge >= end and at == edge + moved:
                 break
             piece = SPLIT.match(self.text, at)[0]
-            tokens += self.known[piece]
+            sums.append((len(piece), self.known[piece]))
             at += len(piece)
         else:
             reach(len(old))
         self.encoded += at - begin
+        if len(sums) > 2 * SHORT:
+            leaves = list(zip(self.chars[self.leaves :], self.tokens[self.leaves :], strict=True))
+            short = [tuple(map(sum, zip(*sums[i : i + SHORT], strict=True))) for i in range(0, len(sums), SHORT)]
+            start, end = first - self.leaves, last - self.leaves + 1
+            self._plant([leaf for leaf in leaves[:start] + short + leaves[end:] if leaf[0]])
+            return
         for i in range(first + 1, last + 1):
             if self.chars[i]:
                 self._set(i, 0, 0)
-        self._set(first, at - begin, tokens)
+        self._set(first, at - begin, sum(tokens for _, tokens in sums))
 
 
 def count_edited(docs: DataFrame, ranks: str | None = None, key: str = "doc_id", text: str = "text", edits: str = "edits") -> DataFrame:

@@ -7,9 +7,10 @@ threshold, exactly, and name the groups that the links form.
    classes that share too few are never compared. Shared buckets connect classes
    into blocks.
 3. In a block, classes lie in tiles by size band; only tiles of the same or the
-   next band can hold links. Within a pair of tiles hashed bitmaps come first:
-   bits in which two bitmaps differ bound the overlap from above. Pairs that pass
-   are compared as sorted arrays.
+   next band can hold links. A pair of tiles first meets as hashed bitmaps, which are
+   16 times smaller than the sets: bits in which two bitmaps differ bound the overlap
+   from above. Only classes that pass with another are sent as sorted arrays, to be
+   compared exactly.
 4. A tile pair reports only links that join groups not yet joined within it. In
    large blocks, one tile per band meets all others first, and the remaining
    tile pairs are compared only where that left more than one group.
@@ -41,6 +42,8 @@ from firstpitch.llm.shingles import mixed, shingle_sets
 #: Ratio of a size band's upper to its lower limit when buckets are cut, and in tiles.
 BAND = 1.45
 TILE = 512
+#: The band of a block that fits one tile.
+WHOLE = -1
 #: Ids to send to every executor at most, 16 bytes each; more are joined by a shuffle.
 MOST_IDS = 500_000
 
@@ -121,8 +124,10 @@ def _buckets(size: int, percent: int):
 def _sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = pa.array([s.tobytes() for s in shingle_sets(batch.column(1), size)], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), sets], names=["id", "shingles"])
+            sets = list(shingle_sets(batch.column(1), size))
+            maps = [_bitmaps([s])[0].tobytes() if len(s) else b"" for s in sets]
+            columns = pa.array([s.tobytes() for s in sets], pa.binary()), pa.array(maps, pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["id", "shingles", "bits"])
 
     return run
 
@@ -136,21 +141,32 @@ def _bitmaps(sets: list[np.ndarray]) -> np.ndarray:
     return maps
 
 
-def links_between(ids: list[int], sets: list[np.ndarray], sides: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links that connect all linked texts of one block and tile pair. ``sides``
-    has bit 1 for the first tile and bit 2 for the second."""
-    order = np.argsort([len(s) for s in sets], kind="stable")
-    ids, sets, sides = [ids[i] for i in order], [sets[i] for i in order], sides[order]
-    sizes = np.array([len(s) for s in sets])
-    maps, group, links = _bitmaps(sets), np.arange(len(ids)), []
-    for i in range(len(ids) - 1):
+def _folded(maps: list[np.ndarray]) -> np.ndarray:
+    """Bitmaps of several widths as rows of the least width: halves are laid over
+    each other, which is how a set's narrower bitmap is made."""
+    words = min(map(len, maps))
+    return np.stack([np.bitwise_or.reduce(m.reshape(-1, words), axis=0) for m in maps])
+
+
+def possible_links(sizes: np.ndarray, maps: np.ndarray, sides: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each set, in order of size, those after it that it may be linked with."""
+    for i in range(len(sizes) - 1):
         last = np.searchsorted(sizes, sizes[i] * 100 // percent, "right")
         differ = np.bitwise_count(maps[i + 1 : last] ^ maps[i]).sum(axis=1, dtype=np.int64)
         together = sizes[i + 1 : last] + sizes[i]
         # common = (together - differ) / 2 at most, union = together - common
         bound = 100 * (together - differ) >= percent * (together + differ)
-        across = (sides[i + 1 : last] | sides[i]) == 3
-        for j in (np.flatnonzero(bound & across) + i + 1).tolist():
+        yield i, np.flatnonzero(bound & ((sides[i + 1 : last] | sides[i]) == 3)) + i + 1
+
+
+def links_between(ids: list[int], sets: list[np.ndarray], sides: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links that connect all linked texts of one block and tile pair. ``sides``
+    has bit 1 for the first tile and bit 2 for the second."""
+    order = np.argsort([len(s) for s in sets], kind="stable")
+    ids, sets, sides = [ids[i] for i in order], [sets[i] for i in order], sides[order]
+    group, links = np.arange(len(ids)), []
+    for i, others in possible_links(np.array([len(s) for s in sets]), _bitmaps(sets), sides, percent):
+        for j in others.tolist():
             if group[i] == group[j]:
                 continue
             common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
@@ -171,12 +187,35 @@ def _compare(percent: int):
     return run
 
 
+def _preselect(percent: int):
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("n", kind="stable")
+        maps = _folded([np.frombuffer(b, np.uint64) for b in rows["bits"]])
+        passed = np.zeros(len(rows), bool)
+        for i, others in possible_links(rows["n"].to_numpy(), maps, rows["side"].to_numpy(), percent):
+            passed[others] = True
+            passed[i] |= len(others) > 0
+        return rows.loc[passed, ["task", "block", "id", "side"]]
+
+    return run
+
+
 def _tile_links(members: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """Compare the given pairs of tiles. Small blocks share a task's call."""
+    """Compare the given pairs of tiles. Blocks of one tile share a task's call and
+    are compared at once; in others bitmaps choose the sets to send."""
+    whole = (F.col("t1.band") == WHOLE) & (F.col("t2.band") == WHOLE)
+    task = F.when(whole, F.pmod(F.xxhash64("block"), F.lit(4096))).otherwise(F.xxhash64("block", "t1", "t2"))
+    pairs = pairs.withColumn("task", task)
     first = pairs.select("block", F.col("t1").alias("tile"), "task", F.when(F.col("t1") == F.col("t2"), 3).otherwise(1).alias("side"))
     second = pairs.filter("t1 != t2").select("block", F.col("t2").alias("tile"), "task", F.lit(2).alias("side"))
-    dealt = members.join(small(first.unionByName(second)), ["block", "tile"]).select("task", "block", "id", "shingles", "side")
-    return dealt.groupBy("task").applyInPandas(_compare(percent), "a long, b long")
+    dealt = small(durable(first.unionByName(second)))
+    small_blocks, others = members.filter(F.col("tile.band") == WHOLE), members.filter(F.col("tile.band") != WHOLE)
+    at_once = small_blocks.join(dealt, ["block", "tile"]).select("task", "block", "id", "shingles", "side")
+    marks = others.select("block", "tile", "id", (F.length("shingles") / 8).cast("long").alias("n"), "bits")
+    marks = marks.join(dealt, ["block", "tile"]).select("task", "block", "id", "n", "bits", "side")
+    chosen = durable(marks.groupBy("task").applyInPandas(_preselect(percent), "task long, block long, id long, side int"))
+    sent = others.select("block", "id", "shingles").join(small(chosen), ["block", "id"]).select("task", "block", "id", "shingles", "side")
+    return at_once.unionByName(sent).groupBy("task").applyInPandas(_compare(percent), "a long, b long")
 
 
 def _tiled(docs: DataFrame, blocks: DataFrame, size: int, percent: int, key: str, text: str) -> DataFrame:
@@ -185,11 +224,11 @@ def _tiled(docs: DataFrame, blocks: DataFrame, size: int, percent: int, key: str
     placed = durable(blocks.join(counts, "block"))
     texts = docs.select(F.col(f"`{key}`").cast("long").alias("id"), F.col(f"`{text}`").cast("string").alias("text"))
     texts = texts.join(small(placed.select("id"), MOST_IDS), "id", "left_semi")
-    sets = texts.mapInArrow(_sets(size), "id long, shingles binary").join(small(placed, MOST_IDS), "id")
+    sets = texts.mapInArrow(_sets(size), "id long, shingles binary, bits binary").join(small(placed, MOST_IDS), "id")
     band = F.floor(F.log(F.length("shingles") / 8) / math.log(100 / percent) + 1e-9).cast("int")
     # A block that fits one tile is one; others are cut by band, and each band by hash.
     part = F.when(F.col("tiles") == 1, F.lit(0)).otherwise(F.pmod(F.xxhash64("id"), F.col("tiles")))
-    tile = F.struct(F.when(F.col("tiles") == 1, F.lit(0)).otherwise(band).alias("band"), part.cast("long").alias("part"))
+    tile = F.struct(F.when(F.col("tiles") == 1, F.lit(WHOLE)).otherwise(band).alias("band"), part.cast("long").alias("part"))
     return sets.filter(F.length("shingles") > 0).withColumn("tile", tile).drop("tiles")
 
 
@@ -217,13 +256,10 @@ def linked_pairs(docs: DataFrame, blocks: DataFrame, size: int, percent: int, ke
     one, two = tiles.select("block", F.col("tile").alias("t1")), tiles.select("block", F.col("tile").alias("t2"))
     near = (F.col("t2.band") - F.col("t1.band")).isin(0, 1) & (F.col("t1") <= F.col("t2"))
     pivot = tiles.groupBy("block", F.col("tile.band").alias("band")).agg(F.min("tile.part").alias("part"))
-    pivot = pivot.select("block", F.struct("band", "part").alias("t1"), F.lit(True).alias("first"))
-    whole = (F.col("t1.band") == 0) & (F.col("t2.band") == 0)
-    task = F.when(whole, F.pmod(F.xxhash64("block"), F.lit(4096))).otherwise(F.xxhash64("block", "t1", "t2"))
-    pairs = durable(one.join(two, "block").filter(near).join(pivot, ["block", "t1"], "left").withColumn("task", task))
-    found = durable(_tile_links(members, pairs.filter("first"), percent))
+    pivot = durable(pivot.select("block", F.struct("band", "part").alias("t1")))
+    found = durable(_tile_links(members, pivot.join(two, "block").filter(near), percent))
 
-    rest = pairs.filter("first is null")
+    rest = durable(one.join(pivot, ["block", "t1"], "left_anti"))
     if rest.isEmpty():
         return found
     # Tiles that a first comparison has joined into one group need no other.
@@ -232,8 +268,9 @@ def linked_pairs(docs: DataFrame, blocks: DataFrame, size: int, percent: int, ke
     groups = durable(groups.agg(F.min(group).alias("low"), F.max(group).alias("high")))
     one = groups.select("block", F.col("tile").alias("t1"), F.col("low").alias("a1"), F.col("high").alias("a2"))
     two = groups.select("block", F.col("tile").alias("t2"), F.col("low").alias("b1"), F.col("high").alias("b2"))
-    open_pairs = rest.join(one, ["block", "t1"]).join(two, ["block", "t2"]).filter("not (a1 = a2 and a1 = b1 and b1 = b2)")
-    return found.unionByName(_tile_links(members, durable(open_pairs.select("block", "t1", "t2", "task")), percent))
+    joined = F.expr("a1 = a2 and a1 = b1 and b1 = b2")
+    open_pairs = rest.join(one, ["block", "t1"]).join(two, "block").filter(near & ~joined)
+    return found.unionByName(_tile_links(members, open_pairs.select("block", "t1", "t2"), percent))
 
 
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -1,18 +1,20 @@
 """Find benchmark text in a corpus through a positional inverted index.
 
-Every window of consecutive benchmark words is looked up by its rarest terms.
-The corpus is indexed for just those terms: each posting holds the document,
-the position and the words around it. Postings are shifted by the term's
-offset in the window, so that postings of one occurrence meet at one start;
-lists of the two rarest terms are intersected there. A start where both meet is
-compared word for word (a phrase match); one where the second term lies a few
-words off is a proximity match.
+Every window of consecutive benchmark words is looked up by its two rarest terms.
+The corpus is indexed for just those terms: each posting holds the document, the
+position and the words around it. The list of the rarest term is shifted by the
+term's offset in the window, which gives the places where the window may start, and
+intersected with the list of the second term. As a document lies whole in its row,
+the second list is read from the words around the first posting, and nothing is
+shuffled. Where both terms are in place, the window is compared word for word (a
+phrase match); where the second lies a few words off, it is a proximity match.
 
 Defined cases: null and wordless texts have no words and no matches; benchmark
 items without words match nothing, shorter ones than a window are one window;
 repeated items and terms repeated in a window are handled; documents repeated
-under one key are reported once per row; empty tables give no matches; input
-columns named like a result column are replaced by it.
+under one key are reported once per row; empty tables give no matches. In a report
+input columns named like a result column are replaced by it; documents that are
+kept keep all their columns.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firstpitch.llm.frames import durable, small, text_or_empty, without
+from firstpitch.llm.frames import apart, durable, small, text_or_empty, without
 
 BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"  # in lower-cased text
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -45,18 +47,17 @@ def windows_of(items: DataFrame, size: int, item: str = "item_id", text: str = "
 
 
 def postings(docs: DataFrame, terms: DataFrame, reach: int, doc: str = "doc_id", text: str = "text") -> DataFrame:
-    """Where the corpus has the given terms: (doc, term, position, around), the
-    last being the ``reach`` words before, the word, and the ``reach`` after."""
+    """Where the corpus has the given terms: the columns of ``terms`` with (doc,
+    position, lead, around), the last being up to ``reach`` words before (``lead`` of
+    them), the word, and up to ``reach`` after."""
     words = docs.select(F.col(f"`{doc}`").alias("doc"), terms_of(text_or_empty(text)).alias("words"))
     each = words.select("doc", "words", F.posexplode("words").alias("position", "term"))
     first = F.greatest(F.col("position") - reach, F.lit(0))
-    return each.join(terms, "term").select(
-        "doc",
-        "term",
-        F.col("position").cast("long").alias("position"),
-        (F.col("position") - first).alias("lead"),
-        F.slice("words", first + 1, F.lit(2 * reach + 1)).alias("around"),
-    )
+    lead, around = (F.col("position") - first).alias("lead"), F.slice("words", first + 1, F.col("position") - first + reach + 1).alias("around")
+    sent = small(terms)
+    if sent is terms:  # too many to send: the words move, with what is around them only
+        return each.select("doc", "position", "term", lead, around).join(terms, "term")
+    return each.join(sent, "term").select("doc", "position", *terms.columns, lead, around)
 
 
 def rarest_terms(docs: DataFrame, windows: DataFrame, text: str = "text", count: int = 2) -> DataFrame:
@@ -88,35 +89,23 @@ def matches(
     ones are the same words; the others have the window's two rarest terms up to
     ``slack`` words further apart or closer together than the window has them."""
     windows = durable(windows_of(items, size, item, item_text))
-    keys = durable(rarest_terms(docs, windows, text))
-    found = postings(docs, small(keys.select("term").distinct()), size - 1, doc, text)
-    shifted = found.join(small(keys), "term").withColumn("start", F.col("position") - F.col("offset"))
-    inner = F.slice("around", F.greatest(F.col("lead") - F.col("offset") + 1, F.lit(1)), F.lit(size))
-    first = shifted.filter("order = 1").select(
-        "doc", "window", "start", F.lit(None).cast("int").alias("off"), F.when(F.col("lead") >= F.col("offset"), inner).alias("words")
-    )
-    second = shifted.filter("order = 2").select(
-        "doc",
-        "window",
-        F.explode(F.sequence(F.col("start") - slack, F.col("start") + slack)).alias("meets"),
-        "start",
-    )
-    second = second.select(
-        "doc", "window", F.col("meets").alias("start"), F.abs(F.col("meets") - F.col("start")).cast("int").alias("off"), F.lit(None).cast("array<string>").alias("words")
-    )
-    met = (
-        first.unionByName(second)
-        .groupBy("doc", "window", "start")
-        .agg(F.max("words").alias("words"), F.min("off").alias("off"), F.count(F.when(F.col("off").isNull(), 1)).alias("rarest"))
-        .filter("rarest > 0")
+    ranked = rarest_terms(docs, windows, text)
+    nth = lambda n, column: F.max(F.when(F.col("order") == n, F.col(column)))
+    keys = ranked.groupBy("window").agg(
+        nth(1, "term").alias("term"), nth(1, "offset").alias("offset"), nth(2, "term").alias("second"), (nth(2, "offset") - nth(1, "offset")).alias("gap")
     )
-    compared = met.join(small(windows), "window")
-    same = F.coalesce(F.slice("words", F.lit(1), F.size("terms")) == F.col("terms"), F.lit(False))
-    lone = F.size(F.array_distinct("terms")) == 1
+    found = postings(docs, durable(keys.join(windows, "window")), size - 1 + slack, doc, text)
+    start = F.col("lead") - F.col("offset")
+    same = (start >= 0) & (F.slice("around", F.greatest(start + 1, F.lit(1)), F.size("terms")) == F.col("terms"))
+    in_place = lambda off: F.coalesce(F.get("around", F.col("lead") + F.col("gap") + off) == F.col("second"), F.lit(False))
+    near = F.lit(False)
+    for off in range(1, slack + 1):
+        near = near | in_place(off) | in_place(-off)
+    both = in_place(0)
     return (
-        compared.withColumn("exact", same & (lone | (F.coalesce("off", F.lit(-1)) == 0)))
-        .filter(F.col("exact") | (F.col("off") > 0) & ~lone)
-        .select("doc", "start", F.size("terms").alias("length"), "items", "exact")
+        found.filter(F.when(F.col("second").isNull() | both, same).otherwise(near))
+        .withColumn("exact", F.col("second").isNull() | both)
+        .select("doc", (F.col("position") - F.col("offset")).alias("start"), F.size("terms").alias("length"), "items", "exact")
     )
 
 
@@ -146,10 +135,11 @@ def contamination(docs: DataFrame, items: DataFrame, doc: str = "doc_id", text:
 
 
 def without_benchmark(
-    docs: DataFrame, items: DataFrame, doc: str = "doc_id", size: int = 10, item_text: str = "text", **settings
+    docs: DataFrame, items: DataFrame, doc: str = "doc_id", text: str = "text", size: int = 10, item_text: str = "text", **settings
 ) -> DataFrame:
     """The documents without any exact match of ``size`` words, unchanged. Shorter
     items are left out: their few words also stand in texts that never saw them."""
     words = F.filter(terms_of(text_or_empty(item_text)), lambda w: w != "")
-    found = contamination(docs, items.filter(F.size(words) >= size), doc=doc, size=size, item_text=item_text, **settings)
-    return found.filter(~F.col("contaminated")).select(*[F.col(f"`{c}`") for c in docs.columns])
+    rows = apart(docs, doc, text)
+    found = contamination(rows, items.filter(F.size(words) >= size), doc=doc, text=text, size=size, item_text=item_text, **settings)
+    return found.filter(~F.col("contaminated")).select("_given.*")

@@ -18,6 +18,7 @@ __all__ = [
     "FIRE",
     "LABELS",
     "TIER_CUTS",
+    "once",
     "round2",
     "pct",
     "strip_ws",
@@ -48,13 +49,20 @@ TIER_CUTS = [(5, 70.0), (4, 65.0), (3, 55.0), (2, 50.0), (1, 45.0)]
 
 # An HTML character reference: a decimal or hexadecimal code point, or a name.
 _REFERENCE = r"&(?:#[0-9]+|#[xX][0-9a-fA-F]+|[a-zA-Z][a-zA-Z0-9]*);"
-_NAMED = {name[:-1]: text for name, text in html5.items() if name.endswith(";")}
+#: All names and their characters as one text: a map built from it is folded into a
+#: constant, where thousands of single literals take seconds to plan.
+_NAMED = "\x01".join(f"{name[:-1]}\x02{text}" for name, text in html5.items() if name.endswith(";"))
 
 
 def _c(x) -> Column:
     return F.col(x) if isinstance(x, str) else x
 
 
+def once(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def round2(x) -> Column:
     """Two decimals, halves to even on the scaled double: rint(x * 100) / 100."""
     return F.rint(_c(x) * F.lit(100.0)) / F.lit(100.0)
@@ -80,7 +88,7 @@ def html_unescape(x) -> Column:
     """Decode every character reference that ends in a semicolon, each once
     ('&amp;lt;' becomes '&lt;'); unknown names stay as they are."""
     text = _c(x)
-    names = F.create_map(*[F.lit(part) for item in _NAMED.items() for part in item])
+    names = F.str_to_map(F.lit(_NAMED), F.lit("\x01"), F.lit("\x02"))
 
     def decoded(part: Column) -> Column:
         end = F.instr(part, ";")

@@ -105,11 +105,11 @@ def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
     return scored.select(*keep, F.col("prediction").cast("int").alias("prediction"))
 
 
-def metrics(df: DataFrame, label: str = "nrfi_hit", prediction: str = "prediction") -> DataFrame:
+def metrics(df: DataFrame, label: str = "nrfi_hit", prediction: str = "prediction", by: tuple[str, ...] = ()) -> DataFrame:
     """rows, accuracy, and precision and recall of class 1 (0 on a zero
-    denominator), from one aggregate."""
+    denominator), from one aggregate; for each value of the columns ``by``."""
     y, p = F.col(label), F.col(prediction)
-    agg = df.agg(
+    agg = df.groupBy(*by).agg(
         F.count_if((y == 1) & (p == 1)).alias("tp"),
         F.count_if((y == 0) & (p == 1)).alias("fp"),
         F.count_if((y == 1) & (p == 0)).alias("fn"),
@@ -122,6 +122,7 @@ def metrics(df: DataFrame, label: str = "nrfi_hit", prediction: str = "predictio
     tp, fp, fn, tn = (F.col(c) for c in ("tp", "fp", "fn", "tn"))
     rows = tp + fp + fn + tn
     return agg.select(
+        *by,
         rows.alias("rows"),
         ratio(tp + tn, rows).alias("accuracy"),
         ratio(tp, tp + fp).alias("precision"),

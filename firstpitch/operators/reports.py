@@ -8,7 +8,7 @@ made.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firstpitch.functions.columns import HIT, LABELS, PENDING, label_order, pct, record_text, round2
@@ -212,3 +212,50 @@ def available_dates(predictions: DataFrame) -> DataFrame:
         F.max("game_date").alias("last_date"),
         F.count_distinct("game_date").alias("dates"),
     )
+
+
+def report_history(scored: DataFrame) -> DataFrame:
+    """The records by confidence label ('All' for all together) of every calendar
+    day from the first to the last game, of the day and up to it, for all tiers and
+    for the high ones.
+
+    The games are counted once, by day, label and filter; what remains is at most ten
+    rows a day, so the running totals cost no more than the calendar is long."""
+    high = F.coalesce(F.col("tier").isin(3, 4, 5), F.lit(False))
+    both = F.when(high, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
+    rows = scored.select(
+        "game_date",
+        F.explode(both).alias("high_only"),
+        "confidence_label",
+        (F.col("prediction_result") == F.lit(HIT)).cast("long").alias("won"),
+        F.col("model_correct").cast("long").alias("hit"),
+    )
+    names = F.array(F.col("confidence_label"), F.lit("All"))
+    sums = [F.sum(n).alias(n) for n in ("total", "wins", "model_hits")]
+    per_label = rows.groupBy("game_date", "high_only", "confidence_label").agg(
+        F.count(F.lit(1)).alias("total"), F.sum("won").alias("wins"), F.sum("hit").alias("model_hits")
+    )
+    per_day = per_label.withColumn("confidence_label", F.explode(names)).groupBy("game_date", "high_only", "confidence_label").agg(*sums)
+
+    span = scored.agg(F.min("game_date").alias("first"), F.max("game_date").alias("last")).filter("first is not null")
+    calendar = (
+        span.select(F.explode(F.sequence("first", "last")).alias("game_date"))
+        .withColumn("high_only", F.explode(F.array(F.lit(False), F.lit(True))))
+        .withColumn("confidence_label", F.explode(F.array(*[F.lit(x) for x in [*LABELS, "All"]])))
+    )
+    counts = ["total", "wins", "model_hits"]
+    grid = calendar.join(per_day, ["game_date", "high_only", "confidence_label"], "left").fillna(0, counts)
+    so_far = Window.partitionBy("high_only", "confidence_label").orderBy("game_date")
+
+    def scope(name: str, value) -> Column:
+        return F.struct(F.lit(name).alias("scope"), *[value(c).cast("long").alias(c) for c in counts])
+
+    cumulative = scope("cumulative", lambda c: F.sum(c).over(so_far))
+    label = F.col("confidence_label")
+    rate = lambda n: F.coalesce(round2(pct(n, "total")), F.when(label == "All", F.lit(0.0)))
+    return (
+        grid.withColumn("scopes", F.array(scope("daily", F.col), cumulative))
+        .select(F.col("game_date").alias("report_date"), "high_only", "confidence_label", F.inline("scopes"))
+        .filter("scope = 'daily' or total > 0")
+        .select("report_date", "high_only", "scope", "confidence_label", *counts, rate("wins").alias("real_win_pct"), rate("model_hits").alias("model_hit_pct"))
+    )

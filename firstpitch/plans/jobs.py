@@ -15,7 +15,7 @@ from firstpitch.operators import rates as RT
 from firstpitch.operators import reports as RP
 from firstpitch.operators import results as RS
 from firstpitch.plans.store import stored
-from firstpitch.session import path_exists, run_folder, written
+from firstpitch.session import finished, path_exists, run_folder, write_counted, written
 from firstpitch.sources import tables as TB
 
 # ---------------------------------------------------------------- inputs
@@ -145,9 +145,9 @@ def settle_results(spark: SparkSession, folder: str) -> DataFrame:
     and, beside it, how many games matched."""
     from firstpitch.plans.refresh import write_report
 
-    results = written(settled_results(spark, folder), "settle_results", "results")
-    write_report(spark, f"{run_folder(spark, 'settle_results')}/report", matched_games=results.count())
-    return results
+    out, results = run_folder(spark, "settle_results"), settled_results(spark, folder)
+    write_report(spark, f"{out}/report", matched_games=write_counted(results, f"{out}/results"))
+    return spark.read.schema(results.schema).parquet(f"{out}/results")
 
 
 def settle_results_strict(spark: SparkSession, folder: str) -> DataFrame:
@@ -354,15 +354,16 @@ def approx_probability_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return approx_quantiles(predict_games(spark, folder), "predicted_nrfi_probability")
 
 
-def upsert_boxscores(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the latest parsed fetch of every landed game into the stored
-    table: the stored table is written partitioned by date, then only the
-    touched date partitions are rewritten."""
+def upsert_boxscores(spark: SparkSession, folder: str, game_table: str | None = None) -> DataFrame:
+    """Merge the latest parsed fetch of every landed game into the game table at
+    ``game_table``, rewriting only the date partitions it touches. Without one,
+    or where there is none yet, the stored games are written there first."""
     from firstpitch.plans.refresh import read_game_table, upsert_game_table, write_game_table, write_quarantine, write_report
 
     out = run_folder(spark, "upsert_boxscores")
-    table = f"{out}/boxscores"
-    write_game_table(starting_games(spark, folder), table)
+    table = game_table or f"{out}/boxscores"
+    if not finished(spark, table):
+        write_game_table(starting_games(spark, folder), table)
     write_quarantine(boxscore_rejects(spark, folder), f"{out}/quarantine/boxscore_pages")
     report = upsert_game_table(spark, table, backfill(spark, folder), f"{out}/staging")
     write_report(spark, f"{out}/report", rows_written=report.rows_written, touched_dates=report.touched_dates)
@@ -413,7 +414,6 @@ def replay_daily_refresh(
     any finished day can be rebuilt. ``out`` names the run's folder: a replay
     that was stopped goes on there from its last finished table."""
     from firstpitch.plans.refresh import BATCHES, daily_batches, read_game_table, replay, write_game_table
-    from firstpitch.session import finished
 
     out = out or run_folder(spark, "replay_daily_refresh")
     quarantine, batches, table = f"{out}/quarantine/boxscore_pages", f"{out}/batches", f"{out}/boxscores"
@@ -479,3 +479,23 @@ def starter_grid_rejects(spark: SparkSession, folder: str) -> DataFrame:
     from firstpitch.sources.starter_grid import starter_grid_rejects as rejects
 
     return rejects(TB.read_table(spark, folder, "starter_grids"))
+
+
+def _named_starts(spark: SparkSession, folder: str) -> DataFrame:
+    from firstpitch.operators.starters import named_starts
+
+    return named_starts(TB.read_table(spark, folder, "starter_grids"), TB.read_table(spark, folder, "team_codes"))
+
+
+def starter_matchups(spark: SparkSession, folder: str) -> DataFrame:
+    """Who is projected to pitch each side of every predicted first inning."""
+    from firstpitch.operators.starters import starter_matchups as matched
+
+    return matched(matchup_predictions(spark, folder), _named_starts(spark, folder))
+
+
+def starter_first_innings(spark: SparkSession, folder: str) -> DataFrame:
+    """How the real first innings of each projected starter went."""
+    from firstpitch.operators.starters import starter_first_innings as rated
+
+    return rated(stored_games(spark, folder), _named_starts(spark, folder))

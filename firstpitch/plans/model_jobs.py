@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstpitch.models import training as M
+from firstpitch.operators import rates as RT
 from firstpitch.operators import reports as RP
 from firstpitch.operators import results as RS
 from firstpitch.plans import jobs
 from firstpitch.plans.store import input_key, stored
-from firstpitch.session import run_folder
+from firstpitch.session import durable, run_folder
 from firstpitch.sources.tables import KEY
 
 _MODELS: dict[tuple[str, str, str], str] = {}
@@ -177,3 +178,46 @@ def train_pseudo_logistic(spark: SparkSession, folder: str) -> DataFrame:
     M.metrics(scored, label="pseudo_label").write.parquet(f"{out}/metrics")
     M.confusion_matrix(scored, label="pseudo_label").write.parquet(f"{out}/confusion_matrix")
     return scored
+
+
+def labelled_as_of(games: DataFrame) -> DataFrame:
+    """Final games with the features known before their date, and their outcome."""
+    outcome = games.filter("status = 'final'").select("game_id", (F.col("yrfi") == 0).cast("int").alias("nrfi_hit"))
+    return RT.predict_games_as_of(games).join(outcome, "game_id").select("game_id", "game_date", *RS.FEATURES, "nrfi_hit")
+
+
+def backtest(games: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(predictions, models) of an honest backtest: each month's games are predicted by
+    a logistic regression fitted on all earlier months, with rates from earlier dates.
+
+    One model is fitted per month, so their number is bounded by the calendar; all
+    months are then scored in one pass, as the models are a table of coefficients."""
+    spark = games.sparkSession
+    rows = durable(labelled_as_of(games).withColumn("month", F.trunc("game_date", "month")))
+    months = rows.groupBy("month").agg(F.count(F.lit(1)).alias("n"), F.sum("nrfi_hit").alias("hits")).orderBy("month").collect()
+    models, n, hits = [], 0, 0
+    for month in months:
+        if 0 < hits < n:
+            fitted = M.fit(rows.filter(F.col("month") < F.lit(month["month"])), M.logistic(n)).stages[-1]
+            models.append((month["month"], n, float(fitted.intercept), [float(c) for c in fitted.coefficients]))
+        elif n:  # one label so far: it is predicted
+            models.append((month["month"], n, 1.0 if hits else -1.0, [0.0] * len(RS.FEATURES)))
+        n, hits = n + month["n"], hits + month["hits"]
+    models = spark.createDataFrame(models, "month date, train_games long, intercept double, coefficients array<double>")
+    margin = F.col("intercept")
+    for i, feature in enumerate(RS.FEATURES):
+        margin = margin + F.col("coefficients")[i] * F.col(feature)
+    scored = rows.join(F.broadcast(models), "month").withColumn("prediction", (margin > 0).cast("int"))
+    return scored.select("month", "game_id", "game_date", "train_games", "nrfi_hit", "prediction"), models
+
+
+def monthly_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every game predicted from earlier months alone; also writes the months' models
+    and their accuracy, precision and recall."""
+    out = run_folder(spark, "monthly_backtest")
+    predictions, models = backtest(jobs.stored_games(spark, folder))
+    predictions.write.parquet(f"{out}/predictions")
+    predictions = spark.read.parquet(f"{out}/predictions")
+    models.write.parquet(f"{out}/models")
+    M.metrics(predictions, by=("month",)).write.parquet(f"{out}/metrics")
+    return predictions.drop("month")

@@ -1,9 +1,9 @@
 """Where jobs keep the tables and models they write.
 
 Jobs write under the shared folder the cluster names in ``spark.checkpoint.dir``
-(so that written tables and checkpoints survive the loss of an executor). Only
-when no such folder is configured, as in a local test session, a fresh
-temporary folder is created and registered as the checkpoint folder.
+(so that written tables and checkpoints survive the loss of an executor). A local
+session without such a folder gets a fresh temporary one; a cluster's executors
+would each see a folder of their own there, so on a cluster the setting is required.
 """
 
 from __future__ import annotations
@@ -11,7 +11,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 _FALLBACK: dict[str, str] = {}
 
@@ -24,6 +25,8 @@ def workspace(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     key = spark.sparkContext.applicationId
     if key not in _FALLBACK:
         _FALLBACK[key] = tempfile.mkdtemp(prefix="firstpitch-")
@@ -62,3 +65,11 @@ def written(df: DataFrame, job: str, table: str) -> DataFrame:
     path = f"{run_folder(df.sparkSession, job)}/{table}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def write_counted(df: DataFrame, path: str) -> int:
+    """Write a table over what was at ``path``; how many rows it has, counted as
+    they are written."""
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    return int(seen.get.get("rows", 0))

@@ -44,8 +44,10 @@ def _first(text: Column, pattern: str) -> Column:
     return F.regexp_extract(text, pattern, 1)
 
 
-def _texts(arr: Column) -> Column:
-    return F.transform(arr, html_text)
+def _texts(*arrays: Column) -> Column:
+    """The elements' texts of several arrays, as one array of arrays: the expression
+    that reads a text is long, so the plan has it once."""
+    return F.transform(F.array(*arrays), lambda elements: F.transform(elements, html_text))
 
 
 def _cell_value(cell: Column) -> Column:
@@ -79,40 +81,33 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     )
     pages = pages.withColumn("_linescore", _first(F.col("_page"), _LINESCORE))
     h, table = F.col("_page"), F.col("_linescore")
-    teams = _texts(_all(h, _TEAM))
-    records = _texts(_all(h, _RECORD))
-    scores = _texts(_all(h, _SCORE))
 
     has_table = h.rlike(_LINESCORE_OPEN)
     has_thead = table.rlike(r"<thead\b")
     has_tbody = table.rlike(r"<tbody\b")
     head_row = _first(_first(table, r"(?s)<thead\b[^>]*>(.*?)</thead>"), r"(?s)<tr\b[^>]*>(.*?)</tr>")
-    headers = _texts(_all(head_row, r"(?s)<th\b[^>]*>(.*?)</th>"))
+    headers = _all(head_row, r"(?s)<th\b[^>]*>(.*?)</th>")
     body_rows = _all(_first(table, r"(?s)<tbody\b[^>]*>(.*?)</tbody>"), r"(?s)<tr\b[^>]*>(.*?)</tr>")
 
     def row_cells(i: int) -> Column:
-        return _texts(_all(F.coalesce(F.get(body_rows, i), F.lit("")), r"(?s)<td\b[^>]*>(.*?)</td>"))
+        return _all(F.coalesce(F.get(body_rows, i), F.lit("")), r"(?s)<td\b[^>]*>(.*?)</td>")
 
     parsed = pages.select(
         "page_id",
         "game_id",
         "game_date",
         "fetched_at",
-        teams.alias("_teams"),
-        records.alias("_records"),
-        scores.alias("_scores"),
         F.when(~has_table, F.lit("pending"))
         .when(~has_thead | ~has_tbody, F.lit("missing"))
         .when(F.size(body_rows) < 2, F.lit("pending"))
         .otherwise(F.lit("ok"))
         .alias("innings_state"),
-        headers.alias("_headers"),
-        row_cells(0).alias("_away_cells"),
-        row_cells(1).alias("_home_cells"),
+        _texts(_all(h, _TEAM), _all(h, _RECORD), _all(h, _SCORE), headers, row_cells(0), row_cells(1)).alias("_texts"),
     )
+    teams, records, scores, headers, away_cells, home_cells = (F.col("_texts")[i] for i in range(6))
 
     def record(i: int) -> Column:
-        r = F.get(F.col("_records"), i)
+        r = F.get(records, i)
         return F.coalesce(strip_ws(F.substring_index(r, ",", 1)), F.lit(""))
 
     ok = F.col("innings_state") == F.lit("ok")
@@ -121,16 +116,16 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         "game_id",
         "game_date",
         "fetched_at",
-        F.size("_teams").cast("int").alias("n_team_names"),
-        F.get(F.col("_teams"), 0).alias("away_team"),
-        F.get(F.col("_teams"), 1).alias("home_team"),
+        F.size(teams).cast("int").alias("n_team_names"),
+        F.get(teams, 0).alias("away_team"),
+        F.get(teams, 1).alias("home_team"),
         record(0).alias("away_record"),
         record(1).alias("home_record"),
-        digits_to_int(F.get(F.col("_scores"), 0)).alias("away_score"),
-        digits_to_int(F.get(F.col("_scores"), 1)).alias("home_score"),
+        digits_to_int(F.get(scores, 0)).alias("away_score"),
+        digits_to_int(F.get(scores, 1)).alias("home_score"),
         "innings_state",
-        _innings(F.col("_headers"), F.col("_away_cells"), ok).alias("away_innings"),
-        _innings(F.col("_headers"), F.col("_home_cells"), ok).alias("home_innings"),
+        _innings(headers, away_cells, ok).alias("away_innings"),
+        _innings(headers, home_cells, ok).alias("home_innings"),
     )
 
 

@@ -56,6 +56,14 @@ TEAM_SNAPSHOT = T.StructType(
     ]
 )
 
+TEAM_CODES = T.StructType(
+    [
+        T.StructField("team", T.StringType()),
+        T.StructField("league", T.StringType()),
+        T.StructField("team_code", T.StringType()),
+    ]
+)
+
 BOXSCORES = T.StructType(
     [
         T.StructField("game_id", T.LongType()),
@@ -98,6 +106,7 @@ SCHEMAS = {
     "scoreboard_pages": SCOREBOARD_PAGES,
     "starter_grids": STARTER_GRIDS,
     "team_snapshot": TEAM_SNAPSHOT,
+    "team_codes": TEAM_CODES,
     "boxscores": BOXSCORES,
 }
 

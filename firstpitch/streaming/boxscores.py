@@ -27,6 +27,7 @@ from firstpitch.functions.columns import pct
 from firstpitch.operators import games as G
 from firstpitch.operators import rates as RT
 from firstpitch.operators import results as RS
+from firstpitch.session import finished
 from firstpitch.sources.boxscore_html import accepted_pages, parse_pages
 from firstpitch.sources.tables import BOXSCORE_PAGES, GAME_COLUMNS, GAMES, cluster_by_date, spread
 from firstpitch.streaming.sources import landed_stream, run_available
@@ -73,14 +74,18 @@ class RefreshStream:
         self.base = f"{out}/team_base"
         self.board = f"{out}/leaderboard"
         self.snapshot_path = f"{out}/team_snapshot"
-        if not exists(spark, self.table):
+        # Each table is built unless it was finished, so a start that was stopped goes on.
+        if not finished(spark, self.table):
             start = start_games.select(*GAME_COLUMNS).withColumn("src_fetched_at", F.lit(None).cast("timestamp_ntz"))
             start = start.withColumn("src_page_id", F.lit(None).cast("long"))
             cluster_by_date(start).write.mode("overwrite").partitionBy("game_date").parquet(self.table)
-            games = self.games()
+        if not finished(spark, self.snapshot_path):
             snapshot.write.mode("overwrite").parquet(self.snapshot_path)
-            cluster_by_date(self._result_rows(games)).write.mode("overwrite").partitionBy("game_date").parquet(self.results)
-            _team_counts(games).write.mode("overwrite").parquet(self.base)
+        if not finished(spark, self.results):
+            cluster_by_date(self._result_rows(self.games())).write.mode("overwrite").partitionBy("game_date").parquet(self.results)
+        if not finished(spark, self.base):
+            _team_counts(self.games()).write.mode("overwrite").parquet(self.base)
+        if not finished(spark, self.board):
             _board(spark.read.parquet(self.base)).write.mode("overwrite").parquet(self.board)
 
     def games(self, with_source: bool = False) -> DataFrame:

@@ -23,7 +23,7 @@ def test_every_position_occurs_once(spark):
 def test_stored_result_follows_its_input(spark, small_dir, tmp_path):
     folder = tmp_path / "landed"
     folder.mkdir()
-    shutil.copy(f"{small_dir}/boxscores.parquet", folder / "boxscores.parquet")
+    shutil.copyfile(f"{small_dir}/boxscores.parquet", folder / "boxscores.parquet")
     count = lambda: stored(spark, str(folder), "rows", lambda: spark.read.parquet(f"{folder}/boxscores.parquet").select(F.count("*").alias("n"))).first().n
     before = count()
     games = spark.read.parquet(f"{small_dir}/boxscores.parquet")

@@ -409,22 +409,22 @@ def daily_refresh(spark: SparkSession, folder: str, run_date=RUN_DATE, game_tabl
 def replay_daily_refresh(
     spark: SparkSession, folder: str, first_run=RUN_DATE, last_run=LAST_RUN_DATE, out: str | None = None
 ) -> DataFrame:
-    """Replay the daily run for every run date in order, each building on the
-    last. Every day's batch is kept (partitioned by run date), so the table of
-    any finished day can be rebuilt. ``out`` names the run's folder: a replay
-    that was stopped goes on there from its last finished table."""
+    """Replay the daily run for every run date in order, each building on the last.
+    ``out`` names the run's folder, which keeps every day's batch and table: a
+    replay that was stopped goes on there after its last finished days."""
     from firstpitch.plans.refresh import BATCHES, daily_batches, read_game_table, replay, write_game_table
 
     out = out or run_folder(spark, "replay_daily_refresh")
-    quarantine, batches, table = f"{out}/quarantine/boxscore_pages", f"{out}/batches", f"{out}/boxscores"
+    quarantine, batches, start = f"{out}/quarantine/boxscore_pages", f"{out}/batches", f"{out}/start"
     if not finished(spark, quarantine):
         boxscore_rejects(spark, folder).write.mode("overwrite").parquet(quarantine)
     if not finished(spark, batches):
         days = daily_batches(accepted(spark, folder), first_run, last_run)
         days.write.mode("overwrite").partitionBy("run_date").parquet(batches)
-    if not finished(spark, table):
-        write_game_table(replay(starting_games(spark, folder), spark.read.schema(BATCHES).parquet(batches)), table)
-    return read_game_table(spark, table)
+    if not finished(spark, start):
+        write_game_table(starting_games(spark, folder), start)
+    merged = spark.read.schema(BATCHES).parquet(batches)
+    return replay(read_game_table(spark, start), merged, first_run, last_run, f"{out}/days")
 
 
 def export_boxscores_wide(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,9 @@ Each micro-batch (``foreachBatch``):
 4. records the team count changes of the replaced rows (written before the
    table changes, so a re-run batch finds them and never counts twice);
 5. rewrites the touched partitions of the game and results tables and the
-   team leaderboard from base counts plus every batch's changes.
+   team leaderboard from base counts plus the changes since. Every ``FOLD``
+   batches the changes are folded into new base counts, so a batch reads a
+   bounded number of them, however long the stream runs.
 
 The game table starts as the stored game table. A game's date is taken to
 be fixed, so its rows stay in one date partition.
@@ -31,8 +33,9 @@ from firstpitch.session import finished
 from firstpitch.sources.boxscore_html import accepted_pages, parse_pages
 from firstpitch.sources.tables import BOXSCORE_PAGES, GAME_COLUMNS, GAMES, cluster_by_date, spread
 from firstpitch.streaming.sources import landed_stream, run_available
-from firstpitch.streaming.tables import exists, overwrite_partitions, stage
+from firstpitch.streaming.tables import overwrite_partitions, stage
 
+FOLD = 32
 _OLDEST = "1900-01-01 00:00:00"
 SOURCE_COLUMNS = ["src_fetched_at", "src_page_id"]
 STREAMED_GAMES = T.StructType(
@@ -83,10 +86,10 @@ class RefreshStream:
             snapshot.write.mode("overwrite").parquet(self.snapshot_path)
         if not finished(spark, self.results):
             cluster_by_date(self._result_rows(self.games())).write.mode("overwrite").partitionBy("game_date").parquet(self.results)
-        if not finished(spark, self.base):
-            _team_counts(self.games()).write.mode("overwrite").parquet(self.base)
+        if not finished(spark, f"{self.base}/0"):
+            _team_counts(self.games()).write.mode("overwrite").parquet(f"{self.base}/0")
         if not finished(spark, self.board):
-            _board(spark.read.parquet(self.base)).write.mode("overwrite").parquet(self.board)
+            _board(spark.read.parquet(f"{self.base}/0")).write.mode("overwrite").parquet(self.board)
 
     def games(self, with_source: bool = False) -> DataFrame:
         df = self.spark.read.schema(STREAMED_GAMES).parquet(self.table)
@@ -108,11 +111,32 @@ class RefreshStream:
     def leaderboard(self) -> DataFrame:
         return self.spark.read.parquet(self.board)
 
+    def _counts(self, batch_id: int) -> DataFrame:
+        """Team counts after a batch, in parts to be summed: those before its run of
+        ``FOLD`` batches, and the changes of each batch since."""
+        run = batch_id // FOLD
+        folded = run
+        while not finished(self.spark, f"{self.base}/{folded}"):
+            folded -= 1
+        counts = self.spark.read.parquet(f"{self.base}/{folded}")
+        for number in range(folded, run + 1):
+            last = min((number + 1) * FOLD - 1, batch_id)
+            changes = [f"{self.deltas}/batch_id={i}" for i in range(number * FOLD, last + 1)]
+            changes = [path for path in changes if finished(self.spark, path)]  # a batch without games has none
+            if changes:
+                counts = counts.unionByName(self.spark.read.parquet(*changes))
+            if number < run:
+                path = f"{self.base}/{number + 1}"
+                counts.groupBy("team").agg(*[F.sum(c).alias(c) for c in ("games", "bat0", "pit0")]).write.mode("overwrite").parquet(path)
+                counts = self.spark.read.parquet(path)
+        return counts
+
     # -------------------------------------------------------------- batches
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
-        work = f"{self.out}/staging/batch={batch_id}"
+        # Only the last batch can be run again, so two staging folders take turns.
+        work = f"{self.out}/staging/{batch_id % 2}"
         parsed = stage(parse_pages(spread(batch, "page_id")), f"{work}/parsed")
         parsed.filter(F.col("n_team_names") < 2).select(
             "page_id", "game_id", "game_date", "fetched_at", F.lit("team_names").alias("reason"), "n_team_names"
@@ -123,7 +147,7 @@ class RefreshStream:
             *GAME_COLUMNS, F.col("fetched_at").alias("src_fetched_at"), F.col("page_id").alias("src_page_id")
         )
         delta_path = f"{self.deltas}/batch_id={batch_id}"
-        if not exists(spark, delta_path):
+        if not finished(spark, delta_path):
             incoming = stage(incoming, f"{work}/incoming")
             if incoming.limit(1).count() == 0:
                 return
@@ -154,8 +178,7 @@ class RefreshStream:
         results = stage(self._result_rows(games), f"{work}/results", partition="game_date")
         overwrite_partitions(results, self.results, "game_date")
 
-        counts = spark.read.parquet(self.base).unionByName(spark.read.parquet(self.deltas).drop("batch_id"))
-        _board(counts).write.mode("overwrite").parquet(self.board)
+        _board(self._counts(batch_id)).write.mode("overwrite").parquet(self.board)
 
     def run(self, pages_location: str, checkpoint: str, max_files: int | None = None):
         """Process every landed page file not yet applied, then stop."""

@@ -46,6 +46,18 @@ def test_result_is_withdrawn_with_its_game(spark):
     assert stream.games().count() == 1 and stream.settled().count() == 0
 
 
+def test_team_counts_are_folded(spark, monkeypatch):
+    from firstpitch.streaming import boxscores
+
+    monkeypatch.setattr(boxscores, "FOLD", 2)
+    stream = RefreshStream(spark, run_folder(spark, "test_folded"), empty_games(spark), spark.createDataFrame([], TEAM_SNAPSHOT))
+    for number, runs in enumerate(["0", "1", "-", "0", "-", "-", "1", "0"]):
+        pages = [] if runs == "-" else [page(number, number % 2, number, runs)]  # some batches bring no page
+        stream.apply_batch(spark.createDataFrame(pages, BOXSCORE_PAGES), number)
+    rates = {r.team: r.nrfi_batting_rate for r in stream.leaderboard().collect()}
+    assert rates == {"Away0": 0.0, "Home0": 0.0, "Away1": 100.0, "Home1": 100.0}
+
+
 def test_stream_goes_on_where_it_ended(spark, small_dir, tmp_path):
     for name in ("boxscores", "team_snapshot"):
         shutil.copy(f"{small_dir}/{name}.parquet", tmp_path)
@@ -72,15 +84,21 @@ def test_stream_goes_on_where_it_ended(spark, small_dir, tmp_path):
 def test_stopped_replay_goes_on(spark, small_dir, monkeypatch):
     from firstpitch.plans import refresh
 
-    last = jobs.RUN_DATE + dt.timedelta(days=5)
+    last = jobs.RUN_DATE + dt.timedelta(days=30)
     whole = jobs.replay_daily_refresh(spark, small_dir, last_run=last)
     out = run_folder(spark, "test_replay")
-    with monkeypatch.context() as patch:
-        patch.setattr(refresh, "replay", lambda *_: 1 / 0)
-        with pytest.raises(ZeroDivisionError):
-            jobs.replay_daily_refresh(spark, small_dir, last_run=last, out=out)
+    build, built = refresh.day_tables, []
+
+    def stops(before, batches):
+        built.append(batches.agg(F.min("run_date")).first()[0])
+        return build(before, batches) if len(built) != 2 else 1 / 0
+
+    monkeypatch.setattr(refresh, "day_tables", stops)
+    with pytest.raises(ZeroDivisionError):
+        jobs.replay_daily_refresh(spark, small_dir, last_run=last, out=out)
     monkeypatch.setattr(refresh, "daily_batches", lambda *_: 1 / 0)  # must not be built again
     assert rows_of(jobs.replay_daily_refresh(spark, small_dir, last_run=last, out=out).collect()) == rows_of(whole.collect())
+    assert len(built) == 4 and built[1] == built[2] != built[0]  # the finished days were kept
 
 
 def test_runs_ignore_the_time_zone(spark, small_dir, new_york):

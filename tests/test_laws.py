@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from firstpitch.operators import games as G
 from firstpitch.operators.ordering import trailing_mean, with_positions
 from firstpitch.plans import jobs
-from firstpitch.plans.refresh import daily_batches, read_game_table, replay, upsert_game_table, window_batch, write_game_table
+from firstpitch.plans.refresh import BATCHES, daily_batches, read_game_table, replay, table_after, upsert_game_table, window_batch, write_game_table
 from firstpitch.models.training import training_split
-from firstpitch.session import run_folder
+from firstpitch.session import durable, run_folder
 from firstpitch.sources.tables import GAME_COLUMNS, KEY
 from tests.helpers import rows_of
 
@@ -39,19 +39,19 @@ def test_upsert_is_idempotent_and_empty_batch_changes_nothing(spark, small_dir):
 def test_replay_equals_day_by_day_upserts(spark, small_dir):
     accepted = jobs.accepted(spark, small_dir)
     first, last = dt.date(2026, 8, 10), dt.date(2026, 8, 20)
-    table = jobs.stored_games(spark, small_dir)
-    day = first
+    start = jobs.stored_games(spark, small_dir)
+    table, steps, day = durable(start), {}, first
     while day <= last:
-        table = G.upsert_by_key(table, window_batch(accepted, day))
+        table = durable(G.upsert_by_key(table, window_batch(accepted, day)))
+        steps[day] = _table(table.select(*GAME_COLUMNS).collect())
         day += dt.timedelta(days=1)
-    step = _table(table.select(*GAME_COLUMNS).collect())
-    closed = replay(jobs.stored_games(spark, small_dir), daily_batches(accepted, first, last))
-    assert _table(closed.select(*GAME_COLUMNS).collect()) == step
-    # resuming from a middle day's table gives the same result
-    mid = dt.date(2026, 8, 14)
-    t_mid = replay(jobs.stored_games(spark, small_dir), daily_batches(accepted, first, mid))
-    resumed = replay(t_mid, daily_batches(accepted, mid + dt.timedelta(days=1), last))
-    assert _table(resumed.select(*GAME_COLUMNS).collect()) == step
+    batches, out = durable(daily_batches(accepted, first, last)), run_folder(spark, "test_days")
+    for stretch in (4, 30):
+        assert _table(replay(start, batches, first, last, f"{out}/{stretch}", stretch).collect()) == steps[last]
+    # every day's table is kept
+    days = [spark.read.schema(BATCHES).parquet(f"{out}/30/20260810-20260820").select("run_date", *GAME_COLUMNS)]
+    for day in (first, dt.date(2026, 8, 14)):
+        assert _table(table_after(start, days, day).collect()) == steps[day]
 
 
 def test_team_game_log_has_two_rows_per_game(spark, small_dir):

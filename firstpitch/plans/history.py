@@ -14,8 +14,8 @@ from firstpitch.operators import reports as RP
 from firstpitch.operators import results as RS
 from firstpitch.plans import jobs
 from firstpitch.plans.refresh import output_health, read_game_table, upsert_game_table, write_game_table, write_report
-from firstpitch.session import finished, run_folder, write_counted
-from firstpitch.sources.tables import cluster_by_date
+from firstpitch.session import finished, run_folder, write_counted, written
+from firstpitch.sources.tables import cluster_by_date, read_pages
 
 
 def report_history(spark: SparkSession, folder: str, day: dt.date | None = None, out: str | None = None) -> DataFrame:
@@ -83,3 +83,20 @@ def first_run(spark: SparkSession, folder: str, out: str | None = None) -> DataF
         "prediction_result",
         (F.col("actual_1st_inning_runs") == 0).cast("int").alias("nrfi_hit"),
     )
+
+
+def game_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The history of every game's row; also writes it. ``games_as_of`` restores the
+    game table of any time from it."""
+    from firstpitch.operators.pages import game_versions as versions
+
+    return written(versions(jobs.parse_boxscore_pages(spark, folder)), "game_versions", "versions")
+
+
+def pitcher_seasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Season records of all pitchers; also writes the pitcher table."""
+    from firstpitch.operators.pages import pitcher_seasons as seasons
+    from firstpitch.sources.pitching import pitching_lines
+
+    lines = pitching_lines(read_pages(spark, folder))
+    return written(seasons(jobs.accepted(spark, folder), lines), "pitcher_seasons", "pitchers")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from firstpitch.functions.columns import digits_to_int, html_text, strip_ws
 
-_HIDDEN = r"(?s)<!--.*?-->|<script\b[^>]*>.*?</script>|<style\b[^>]*>.*?</style>"
+HIDDEN = r"(?s)<!--.*?-->|<script\b[^>]*>.*?</script>|<style\b[^>]*>.*?</style>"
 
 
 def _class_elements(tag: str, cls: str) -> str:
@@ -77,7 +77,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         "game_id",
         "game_date",
         "fetched_at",
-        F.regexp_replace(F.col("html"), F.lit(_HIDDEN), F.lit("")).alias("_page"),
+        F.regexp_replace(F.col("html"), F.lit(HIDDEN), F.lit("")).alias("_page"),
     )
     pages = pages.withColumn("_linescore", _first(F.col("_page"), _LINESCORE))
     h, table = F.col("_page"), F.col("_linescore")

@@ -173,8 +173,7 @@ def train_pseudo_logistic(spark: SparkSession, folder: str) -> DataFrame:
     rows = spark.read.parquet(f"{out}/split")
     train, test = rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "test")
     model = M.fit(train, M.logistic(train.count(), max_iter=100), label="pseudo_label")
-    M.save(model, f"{out}/model")
-    scored = M.predict(model, test).select(*KEY, "pseudo_label", "prediction")
+    scored = M.predict(M.load(M.save(model, f"{out}/model")), test).select(*KEY, "pseudo_label", "prediction")
     M.metrics(scored, label="pseudo_label").write.parquet(f"{out}/metrics")
     M.confusion_matrix(scored, label="pseudo_label").write.parquet(f"{out}/confusion_matrix")
     return scored

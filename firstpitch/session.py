@@ -11,8 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 _FALLBACK: dict[str, str] = {}
 
@@ -68,8 +67,8 @@ def written(df: DataFrame, job: str, table: str) -> DataFrame:
 
 
 def write_counted(df: DataFrame, path: str) -> int:
-    """Write a table over what was at ``path``; how many rows it has, counted as
-    they are written."""
-    seen = Observation()
-    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-    return int(seen.get.get("rows", 0))
+    """Write a table over what was at ``path``; how many rows it has, by the counts in
+    the files' footers. (An ``Observation`` would count while writing, but once a
+    session has used one, its freshly fitted MLlib models can't be sent to tasks.)"""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).count()

@@ -53,7 +53,7 @@ TEXT_TYPES = {"str", "string", "text", "bytes", "any", "object", "none", "null",
 SENSITIVE = {
     "apikey": 2, "auth": 1, "authorization": 2, "bearer": 2, "credential": 2, "credentials": 2, "passphrase": 3,
     "passwd": 3, "password": 3, "private": 1, "pwd": 3, "salt": 1, "secret": 3, "signing": 1, "token": 2,
-}
+}
 #: For each of these levels, how random a literal must look and how long it must be.
 LEAST = {1: (0.85, 10), 2: (0.8, 8), 3: (0.7, 6)}
 #: What weaker names often hold instead of a secret, such as oauth2.

@@ -1,7 +1,7 @@
 """Train, score and evaluate classifiers of scoreless first innings.
 
-Features are always the three prediction columns: probability, away batting
-rate and home pitching rate. Models are MLlib pipelines (assembler plus
+Features are the three prediction columns (probability, away batting rate and
+home pitching rate) unless a caller names more. Models are MLlib pipelines (assembler plus
 estimator), saved with MLlib's own writer and loaded as ``PipelineModel``.
 Metrics are one aggregate of four conditional counts, computed on executors.
 """
@@ -30,11 +30,7 @@ def training_split(df: DataFrame, seed: int = SEED, test_share: float = TEST_SHA
     return df.withColumn("split", F.when(u < F.lit(test_share), F.lit("test")).otherwise(F.lit("train")))
 
 
-def _assembler() -> VectorAssembler:
-    return VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
-
-
-def logistic(n_train: int, max_iter: int = 1000) -> LogisticRegression:
+def logistic(n_train: float, max_iter: int = 1000, tol: float = 1e-9) -> LogisticRegression:
     """L2 penalty of strength 1 on the summed log loss (C = 1): MLlib averages
     the loss, so regParam = 1 / n; features are not standardised."""
     return LogisticRegression(
@@ -43,7 +39,7 @@ def logistic(n_train: int, max_iter: int = 1000) -> LogisticRegression:
         elasticNetParam=0.0,
         standardization=False,
         fitIntercept=True,
-        tol=1e-9,
+        tol=tol,
     )
 
 
@@ -90,11 +86,12 @@ def bounded(train: DataFrame, rows: int, max_rows: int = MAX_TREE_ROWS, key=("ga
     return train.filter(stable_unit(SEED + 2, *key) < F.lit(max_rows / rows)) if rows > max_rows else train
 
 
-def fit(train: DataFrame, estimator, label: str = "nrfi_hit") -> PipelineModel:
+def fit(train: DataFrame, estimator, label: str = "nrfi_hit", features: list[str] = FEATURES) -> PipelineModel:
     require_features(train)
     estimator.setLabelCol("label").setFeaturesCol("features")
-    rows = train.select(*FEATURES, F.col(label).cast("double").alias("label"))
-    return Pipeline(stages=[_assembler(), estimator]).fit(rows)
+    rows = train.select(*features, F.col(label).cast("double").alias("label"))
+    assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
+    return Pipeline(stages=[assembler, estimator]).fit(rows)
 
 
 def predict(model: PipelineModel, df: DataFrame) -> DataFrame:

@@ -481,21 +481,22 @@ def starter_grid_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return rejects(TB.read_table(spark, folder, "starter_grids"))
 
 
-def _named_starts(spark: SparkSession, folder: str) -> DataFrame:
-    from firstpitch.operators.starters import named_starts
+def named_starts(spark: SparkSession, folder: str) -> DataFrame:
+    """Projected starts under their teams' full names."""
+    from firstpitch.operators.starters import named_starts as named
 
-    return named_starts(TB.read_table(spark, folder, "starter_grids"), TB.read_table(spark, folder, "team_codes"))
+    return named(TB.read_table(spark, folder, "starter_grids"), TB.read_table(spark, folder, "team_codes"))
 
 
 def starter_matchups(spark: SparkSession, folder: str) -> DataFrame:
     """Who is projected to pitch each side of every predicted first inning."""
     from firstpitch.operators.starters import starter_matchups as matched
 
-    return matched(matchup_predictions(spark, folder), _named_starts(spark, folder))
+    return matched(matchup_predictions(spark, folder), named_starts(spark, folder))
 
 
 def starter_first_innings(spark: SparkSession, folder: str) -> DataFrame:
     """How the real first innings of each projected starter went."""
     from firstpitch.operators.starters import starter_first_innings as rated
 
-    return rated(stored_games(spark, folder), _named_starts(spark, folder))
+    return rated(stored_games(spark, folder), named_starts(spark, folder))

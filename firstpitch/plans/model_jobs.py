@@ -3,16 +3,19 @@ rules against real outcomes."""
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firstpitch.models import chances as C
 from firstpitch.models import training as M
 from firstpitch.operators import rates as RT
 from firstpitch.operators import reports as RP
 from firstpitch.operators import results as RS
 from firstpitch.plans import jobs
 from firstpitch.plans.store import input_key, stored
-from firstpitch.session import durable, run_folder
+from firstpitch.session import durable, run_folder, written
 from firstpitch.sources.tables import KEY
 
 _MODELS: dict[tuple[str, str, str], str] = {}
@@ -182,7 +185,7 @@ def train_pseudo_logistic(spark: SparkSession, folder: str) -> DataFrame:
 def labelled_as_of(games: DataFrame) -> DataFrame:
     """Final games with the features known before their date, and their outcome."""
     outcome = games.filter("status = 'final'").select("game_id", (F.col("yrfi") == 0).cast("int").alias("nrfi_hit"))
-    return RT.predict_games_as_of(games).join(outcome, "game_id").select("game_id", "game_date", *RS.FEATURES, "nrfi_hit")
+    return RT.predict_games_as_of(games).join(outcome, "game_id").select("game_id", *KEY, *RS.FEATURES, "nrfi_hit")
 
 
 def backtest(games: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -220,3 +223,22 @@ def monthly_backtest(spark: SparkSession, folder: str) -> DataFrame:
     models.write.parquet(f"{out}/models")
     M.metrics(predictions, by=("month",)).write.parquet(f"{out}/metrics")
     return predictions.drop("month")
+
+
+def both_halves_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every matchup predicted from the batting and pitching of both teams; also writes
+    the predictions table."""
+    return written(C.both_halves(jobs.stored_games(spark, folder)), "both_halves_predictions", "predictions")
+
+
+def starter_value(spark: SparkSession, folder: str, fitted_through: _dt.date = _dt.date(2025, 12, 31)) -> DataFrame:
+    """Whether projected starters improve the picks: chances of all later games with and
+    without them; also writes accuracy, precision and recall of both models."""
+    out = run_folder(spark, "starter_value")
+    labelled = labelled_as_of(jobs.stored_games(spark, folder))
+    C.starter_value(labelled, jobs.named_starts(spark, folder), fitted_through).write.parquet(f"{out}/chances")
+    chances = spark.read.parquet(f"{out}/chances")
+    model = lambda name: F.struct(F.lit(name).alias("model"), (F.col(f"{name}_chance") > 0.5).cast("int").alias("prediction"))
+    picks = chances.select("nrfi_hit", F.inline(F.array(model("team"), model("starter"))))
+    M.metrics(picks, by=("model",)).write.parquet(f"{out}/metrics")
+    return chances

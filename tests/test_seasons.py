@@ -113,7 +113,7 @@ def test_starters_of_matchups_and_their_first_innings(spark):
 
 
 def test_starters_join_codes_within_their_league(spark, mid_dir):
-    named = jobs._named_starts(spark, mid_dir)
+    named = jobs.named_starts(spark, mid_dir)
     codes = {}
     for r in spark.read.parquet(f"{mid_dir}/team_codes.parquet").collect():
         codes.setdefault((r.league, r.team_code), []).append(r.team)

@@ -5,8 +5,9 @@ side. A sample of keys, drawn in proportion to size, gives quantile splitters;
 the bytes of every range are then counted exactly, and ranges that turn out
 overfull are divided at further sampled keys. Within a range, running sums give each
 document its exact place in the whole order, and its shard follows from that
-place. No task holds more than one range. A text whose copies fill many ranges
-is divided between its copies.
+place. No task holds more than one range, and the number of ranges grows with the
+corpus, so a range stays near ``range_bytes`` at any size. A text whose copies fill
+many ranges is divided between its copies.
 
 Defined cases: null text has no bytes (size 1); repeated rows are placed side by
 side, each in a slot of its own; copies of a text share a shard unless they
@@ -23,6 +24,7 @@ from firstpitch.llm.frames import durable, text_or_empty, without
 
 RESULT = ("size", "shard", "slot")
 LOWEST = -(2**63)
+FEWEST_RANGES = 1024
 
 
 def _keyed(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -105,7 +107,7 @@ def shard_by_bytes(
     shards: int = 16,
     key: str = "doc_id",
     text: str = "text",
-    samples: int = 16_384,
+    range_bytes: int = 128_000_000,
     step: int = 16,
     overfull: float = 2.0,
     together: float = 0.05,
@@ -115,6 +117,7 @@ def shard_by_bytes(
     keyed = _keyed(docs, key, text)
     light = keyed.select("size", "_text", "_own")
     total = light.agg(F.sum("size")).first()[0] or 0
+    samples = step * max(FEWEST_RANGES, total // range_bytes)
     table = durable(_table(_splitters(light, total, samples, step, overfull)))
     counts = _in_ranges(light, table).groupBy("_range").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

@@ -142,6 +142,15 @@ def cluster_by_date(df: DataFrame) -> DataFrame:
     return df.repartitionByRange(n, "game_date", "game_id")
 
 
+def on_dates_of(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows of ``table``, partitioned by date, on the dates of ``rows`` (no date
+    counts as one). The dates, as many as the seasons' calendar has at most, are
+    collected: only as literals do they keep the scan to their partitions."""
+    days = [r.game_date for r in rows.select("game_date").distinct().collect()]
+    on = F.col("game_date").isin([d for d in days if d is not None])
+    return table.filter(on | F.col("game_date").isNull() if None in days else on)
+
+
 def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The stored team snapshot; NaN rates become NULL so they never sort above
     every number."""

@@ -31,7 +31,7 @@ from firstpitch.operators import rates as RT
 from firstpitch.operators import results as RS
 from firstpitch.session import finished
 from firstpitch.sources.boxscore_html import accepted_pages, parse_pages
-from firstpitch.sources.tables import BOXSCORE_PAGES, GAME_COLUMNS, GAMES, cluster_by_date, spread
+from firstpitch.sources.tables import BOXSCORE_PAGES, GAME_COLUMNS, GAMES, cluster_by_date, on_dates_of, spread
 from firstpitch.streaming.sources import landed_stream, run_available
 from firstpitch.streaming.tables import overwrite_partitions, stage
 
@@ -151,8 +151,7 @@ class RefreshStream:
             incoming = stage(incoming, f"{work}/incoming")
             if incoming.limit(1).count() == 0:
                 return
-            touched = incoming.select("game_date").distinct()
-            current = self.games(with_source=True).join(F.broadcast(touched), "game_date", "left_semi")
+            current = on_dates_of(self.games(with_source=True), incoming)
             cols = [c for c in incoming.columns if c != "game_id"]
             merged = (
                 current.unionByName(incoming)

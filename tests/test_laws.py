@@ -1,6 +1,7 @@
 """Properties of the refresh, streaming, ordering and split jobs."""
 
 import datetime as dt
+import glob
 import os
 import tempfile
 
@@ -13,7 +14,7 @@ from firstpitch.plans import jobs
 from firstpitch.plans.refresh import BATCHES, daily_batches, read_game_table, replay, table_after, upsert_game_table, window_batch, write_game_table
 from firstpitch.models.training import training_split
 from firstpitch.session import durable, run_folder
-from firstpitch.sources.tables import GAME_COLUMNS, KEY
+from firstpitch.sources.tables import GAME_COLUMNS, GAMES, KEY
 from tests.helpers import rows_of
 
 
@@ -36,6 +37,21 @@ def test_upsert_is_idempotent_and_empty_batch_changes_nothing(spark, small_dir):
     assert once == _table(expected.select(*GAME_COLUMNS).collect())
 
 
+def test_upsert_reads_touched_dates_only(spark):
+    out = run_folder(spark, "test_touched")
+    day = lambda n: None if n is None else dt.date(2026, 5, n)
+    game = lambda i, n: {"game_id": i, "game_date": day(n), "away_team": f"a{i}", "home_team": f"h{i}"}
+    games = lambda *rows: spark.createDataFrame([{c: r.get(c) for c in GAME_COLUMNS} for r in rows], GAMES)
+    write_game_table(games(game(1, 1), game(2, 2), game(3, 2), game(4, None)), f"{out}/games")
+    (untouched,) = glob.glob(f"{out}/games/game_date=2026-05-01/*.parquet".removeprefix("file:"))
+    os.remove(untouched)
+    with open(untouched, "wb") as file:
+        file.write(b"no table")  # reading this date would fail
+    upsert_game_table(spark, f"{out}/games", games(game(2, 2), game(5, None)), f"{out}/staging")
+    rest = read_game_table(spark, f"{out}/games").filter("game_date is null or game_date > '2026-05-01'")
+    assert sorted(r.game_id for r in rest.collect()) == [2, 3, 4, 5]
+
+
 def test_replay_equals_day_by_day_upserts(spark, small_dir):
     accepted = jobs.accepted(spark, small_dir)
     first, last = dt.date(2026, 8, 10), dt.date(2026, 8, 20)
@@ -115,6 +131,25 @@ def test_scoreboard_stream_equals_batch(spark, small_dir):
     assert _table(s.games().collect()) == want
 
 
+def test_moved_and_undated_games_are_listed_once(spark):
+    # Made-up scoreboards: game 1 moves from the 1st to the 9th, game 2 gets its date late.
+    from firstpitch.sources.tables import SCOREBOARD_PAGES
+    from firstpitch.streaming.scoreboards import ScoreboardStream
+
+    out = run_folder(spark, "test_moved_games")
+    stream = ScoreboardStream(spark, out)
+    fetches = [(1, 1, [1, 3]), (2, None, [2]), (3, 9, [1]), (4, 2, [2]), (5, 1, [4])]
+    for page, day, games in fetches:
+        body = '{"events":[' + ",".join(f'{{"id":"{g}"}}' for g in games) + "]}"
+        row = (page, "L", day and dt.date(2026, 5, day), dt.datetime(2026, 5, 1, page), "", body)
+        spark.createDataFrame([row], SCOREBOARD_PAGES).coalesce(1).write.mode("append").parquet(f"{out}/landed")
+        stream.run(f"{out}/landed", f"{out}/checkpoint")
+        if page == 2:
+            assert {r.game_id: r.game_date for r in stream.games().collect()}[2] is None
+    found = sorted((r.game_id, r.game_date.day, r.listings) for r in stream.games().collect())
+    assert found == [(1, 9, 2), (2, 2, 2), (3, 1, 1), (4, 1, 1)]
+
+
 def test_positions_match_a_single_sorted_list(spark):
     rows = [(d % 5, (d * 7919) % 101 if d % 9 else None, d % 2) for d in range(600)]
     df = spark.createDataFrame(rows, "k int, g int, hit long").repartition(7)

@@ -16,6 +16,8 @@ keep all their columns.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 RESULT = (*MEASURES, "base_failed", "clean_text", "kept")
 SYMBOLS = r"[#*$%&|<>]"
 
-#: Phrases of site furniture, lower case.
+#: Phrases of site furniture, lower case: English, German, French, Spanish.
 BOILERPLATE = (
     "accept all cookies",
     "all rights reserved",
@@ -40,6 +42,25 @@ BOILERPLATE = (
     "terms of service",
     "terms of use",
     "use of cookies",
+    "alle cookies akzeptieren",
+    "alle rechte vorbehalten",
+    "allgemeine geschäftsbedingungen",
+    "datenschutzerklärung",
+    "newsletter abonnieren",
+    "zum inhalt springen",
+    "abonnez-vous à notre newsletter",
+    "accepter tous les cookies",
+    "aller au contenu",
+    "conditions générales d'utilisation",
+    "politique de confidentialité",
+    "tous droits réservés",
+    "aceptar todas las cookies",
+    "política de cookies",
+    "política de privacidad",
+    "saltar al contenido",
+    "suscríbete a nuestro boletín",
+    "términos y condiciones",
+    "todos los derechos reservados",
 )
 
 #: What an ordinary sentence may end with, closing quotes and brackets included.
@@ -84,18 +105,18 @@ def repeated_words(words: Column, size: int = 3) -> Column:
     return F.when(F.size(words) < size, 0).otherwise(let(let(words, windows), in_repeats)).cast("long")
 
 
-def line_fails(line: Column, short: int = 4, symbols: float = 0.1, shouted: float = 0.5) -> Column:
+def line_fails(line: Column, phrases: tuple[str, ...] = BOILERPLATE, short: int = 4, symbols: float = 0.1, shouted: float = 0.5) -> Column:
     """Whether one line is removed: a short fragment without end punctuation;
     more than ``symbols`` of its characters are symbols, or ``shouted`` of its
-    words end in an exclamation mark; separators between single entries; or a
-    boilerplate phrase in a line of under 40 words."""
+    words end in an exclamation mark; separators between single entries; or one of
+    the boilerplate ``phrases`` (lower case) in a line of under 40 words."""
     n_words = F.regexp_count(line, F.lit(SPACE_RUN)) + 1
     fragment = (n_words < short) & ~line.rlike(ENDS)
     noisy = F.regexp_count(line, F.lit(SYMBOLS)) > symbols * F.length(line)
     shouting = (n_words >= short) & (F.regexp_count(line, F.lit(r"!(?=\s|$)")) > shouted * n_words)
     separators = F.regexp_count(line, F.lit(SEPARATORS))
     navigation = (separators >= 2) & (n_words <= 5 * (separators + 1))
-    boilerplate = (n_words < 40) & F.lower(line).rlike("|".join(BOILERPLATE))
+    boilerplate = (n_words < 40) & F.lower(line).rlike("|".join(map(re.escape, phrases)) or "(?!)")
     return fragment | noisy | shouting | navigation | boilerplate
 
 
@@ -116,13 +137,21 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     )
 
 
-def judge(docs: DataFrame, text: str = "text", least_words: int = 50, most_repeated: int = 50, most_lost: float = 0.5) -> DataFrame:
+def judge(
+    docs: DataFrame,
+    text: str = "text",
+    least_words: int = 50,
+    most_repeated: int = 50,
+    most_lost: float = 0.5,
+    phrases: tuple[str, ...] = BOILERPLATE,
+) -> DataFrame:
     """``docs`` with the counts of ``measure``, ``base_failed`` (under
     ``least_words`` words, or over ``most_repeated`` percent of them repeated),
     ``clean_text`` without the failing lines, and ``kept``: false if the base
-    rules fail or the lines removed hold over ``most_lost`` of the text."""
+    rules fail or the lines removed hold over ``most_lost`` of the text. A site's own
+    furniture can be added to the boilerplate ``phrases``."""
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
-    good = F.filter("_lines", lambda line: ~has_word(line) | ~line_fails(F.btrim(line, F.lit(SPACES))))
+    good = F.filter("_lines", lambda line: ~has_word(line) | ~line_fails(F.btrim(line, F.lit(SPACES)), phrases))
     cleaned = measure(docs, text).withColumn("base_failed", failed).withColumn("clean_text", F.array_join(good, "\n"))
     enough = F.length("clean_text") >= (1 - most_lost) * F.length(text_or_empty(text))
     return cleaned.withColumn("kept", ~F.col("base_failed") & enough).drop("_lines")

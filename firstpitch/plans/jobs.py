@@ -246,7 +246,7 @@ def parsed_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed boxscore page row parsed once per session (no HTML kept)."""
     from firstpitch.sources.boxscore_html import parse_pages
 
-    return stored(spark, folder, "parsed_pages", lambda: parse_pages(TB.read_pages(spark, folder)))
+    return stored(spark, folder, "parsed_pages", lambda: parse_pages(TB.read_pages(spark, folder)), ("boxscore_pages",))
 
 
 def accepted(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,16 +11,19 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from firstpitch.session import run_folder
-from firstpitch.sources.tables import SCHEMAS, table_path
+from firstpitch.sources.tables import table_path
+
+#: What games, predictions and results are computed from.
+GAME_TABLES = ("boxscores", "team_snapshot")
 
 _STORED: dict[tuple[str, str, str], str] = {}
 
 
-def input_version(spark: SparkSession, folder: str) -> str:
-    """A digest of the landed tables' files: their names, sizes and times."""
+def input_version(spark: SparkSession, folder: str, tables: tuple[str, ...]) -> str:
+    """A digest of the tables' files: their names, sizes and times."""
     jvm, conf = spark._jvm, spark.sparkContext._jsc.hadoopConfiguration()
     digest = hashlib.sha1()
-    for name in sorted(SCHEMAS):
+    for name in tables:
         path = jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
         system = path.getFileSystem(conf)
         files = system.listFiles(path, True) if system.exists(path) else None
@@ -32,14 +35,14 @@ def input_version(spark: SparkSession, folder: str) -> str:
     return digest.hexdigest()
 
 
-def input_key(spark: SparkSession, folder: str, name: str) -> tuple[str, str, str]:
-    """Changes as soon as a file lands, so that no old result is returned."""
-    return (spark.sparkContext.applicationId, f"{folder} {input_version(spark, folder)}", name)
+def input_key(spark: SparkSession, folder: str, name: str, tables: tuple[str, ...] = GAME_TABLES) -> tuple[str, str, str]:
+    """Changes as soon as a file of ``tables`` does, so that no old result is returned."""
+    return (spark.sparkContext.applicationId, f"{folder} {input_version(spark, folder, tables)}", name)
 
 
-def stored(spark: SparkSession, folder: str, name: str, build) -> DataFrame:
-    """Write ``build()`` once per session and state of the input folder; read it back."""
-    key = input_key(spark, folder, name)
+def stored(spark: SparkSession, folder: str, name: str, build, tables: tuple[str, ...] = GAME_TABLES) -> DataFrame:
+    """Write ``build()`` once per session and state of the ``tables`` it reads; read it back."""
+    key = input_key(spark, folder, name, tables)
     path = _STORED.get(key)
     if path is None:
         digest = hashlib.sha1(key[1].encode()).hexdigest()[:12]

@@ -31,6 +31,12 @@ def test_stored_result_follows_its_input(spark, small_dir, tmp_path):
     assert count() == before
     games.limit(3).toPandas().to_parquet(folder / "boxscores.parquet")
     assert count() == 3
+    runs = []
+    again = lambda: stored(spark, str(folder), "runs", lambda: runs.append(1) or spark.range(1), ("boxscores",))
+    again()
+    games.limit(1).write.parquet(str(folder / "boxscore_pages.parquet"))  # nothing it reads
+    again()
+    assert len(runs) == 1
 
 
 def test_odd_event_loses_only_itself(spark):

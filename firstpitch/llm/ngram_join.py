@@ -5,7 +5,8 @@ threshold, exactly, and name the groups that the links form.
 2. Sets are cut into buckets by hash value, more than can differ between two
    linked sets of a size band. Linked sets therefore share whole buckets, and
    classes that share too few are never compared. Shared buckets connect classes
-   into blocks.
+   into blocks; as linked sets share several, the most common ones, such as those of
+   a passage that many texts have, are not needed for that.
 3. In a block, classes lie in tiles by size band; only tiles of the same or the
    next band can hold links. A pair of tiles first meets as hashed bitmaps, which are
    16 times smaller than the sets: bits in which two bitmaps differ bound the overlap
@@ -233,18 +234,22 @@ def _tiled(docs: DataFrame, blocks: DataFrame, size: int, percent: int, key: str
 
 
 def candidate_blocks(texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """(set1, block): sets that share a bucket, directly or through others. Sets
-    that share fewer than any link needs, such as those with a passage in common,
-    are left out. Each bucket links its sets in a row; they are never paired."""
+    """(set1, block): sets that share a bucket, directly or through others. Each
+    bucket links its sets in a row; they are never paired.
+
+    If a set shares k buckets with any that it is linked with, its k - 1 most common
+    ones connect nothing: of the buckets that two linked sets share, the rarest has
+    k - 1 others above it in both. Sets that share fewer than k are left out by this,
+    and a passage in common does not join texts into one ever larger block."""
     buckets = texts.mapInArrow(_buckets(size, percent), "bucket long, set1 long, level long")
     everyone = Window.partitionBy("bucket")
     before = F.lag("set1").over(everyone.orderBy("set1"))
     marked = buckets.select(
-        "*", F.min("set1").over(everyone).alias("low"), F.max("set1").over(everyone).alias("high"), before.alias("before")
+        "*", F.min("set1").over(everyone).alias("low"), F.max("set1").over(everyone).alias("high"), F.count("*").over(everyone).alias("sets"), before.alias("before")
     )
-    shared = durable(marked.filter("low < high and (before is null or before < set1)").select("bucket", "set1", "level"))
-    enough = shared.groupBy("set1", "level").agg(F.count("*").alias("n")).filter("n >= (level & 4294967295)").drop("n")
-    kept = shared.join(enough, ["set1", "level"], "left_semi")
+    shared = durable(marked.filter("low < high and (before is null or before < set1)").select("bucket", "set1", "level", "sets"))
+    common_first = Window.partitionBy("set1", "level").orderBy(F.desc("sets"), "bucket")
+    kept = shared.withColumn("place", F.row_number().over(common_first)).filter("place >= (level & 4294967295)")
     links = kept.select("set1", before.alias("before")).filter("before is not null")
     return components(links, "before", "set1").select(F.col("id").alias("set1"), F.col("component").alias("block"))
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from firstpitch.llm import ngram_join
-from firstpitch.llm.ngram_join import bucket_hashes, one_of_each, similar_groups
+from firstpitch.llm.ngram_join import bucket_hashes, candidate_blocks, one_of_each, similar_groups
 
 
 def shingles(text, size):
@@ -71,6 +71,20 @@ def test_linked_sets_share_enough_buckets():
                     assert any(n >= max(least) for n, *least in shared)
 
 
+def test_a_common_passage_does_not_join_all_texts_into_one_block(spark):
+    """Made-up words: pairs of near copies, all with the same 40 words at the end."""
+    dice = random.Random(3)
+    words = lambda n: [f"w{dice.randrange(10**6)}" for _ in range(n)]
+    end, rows = words(40), []
+    for i in range(0, 200, 2):
+        text = words(60) + end
+        rows += [(i, " ".join(text)), (i + 1, " ".join(text[1:]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    sizes = [r["count"] for r in candidate_blocks(docs, 5, 80).groupBy("block").count().collect()]
+    assert sum(sizes) == 200 and max(sizes) < 50
+    assert {(r.doc, r.component_id) for r in similar_groups(docs).collect()} == {(i, i - i % 2) for i in range(200)}
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = [(1, "a b c d e f g h"), (2, "A b c d e f g h"), (3, None), (4, None), (5, "other words stand here now")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")

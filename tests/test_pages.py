@@ -63,3 +63,12 @@ def test_pitcher_seasons(spark, mid_dir):
         r = found[key]
         assert tuple(r)[3:9] == (last[2], len(games), starts, scoreless, outs, runs)
         assert r.era is None if outs == 0 else abs(r.era - 27 * runs / outs) <= 0.0051
+
+
+def test_filters_do_not_read_pages_again(spark):
+    """Spark computes plain columns anew in every filter on them."""
+    from firstpitch.sources.boxscore_html import HIDDEN, parse_boxscore_pages
+    from firstpitch.sources.tables import BOXSCORE_PAGES
+
+    found = parse_boxscore_pages(spark.createDataFrame([], BOXSCORE_PAGES).repartition(2))
+    assert found.filter("innings_state = 'ok'")._jdf.queryExecution().optimizedPlan().toString().count(HIDDEN) == 1

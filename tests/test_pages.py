@@ -72,3 +72,11 @@ def test_filters_do_not_read_pages_again(spark):
 
     found = parse_boxscore_pages(spark.createDataFrame([], BOXSCORE_PAGES).repartition(2))
     assert found.filter("innings_state = 'ok'")._jdf.queryExecution().optimizedPlan().toString().count(HIDDEN) == 1
+
+
+def test_filters_do_not_read_pitching_lines_again(spark):
+    from firstpitch.sources.pitching import pitching_lines
+    from firstpitch.sources.tables import BOXSCORE_PAGES
+
+    lines = pitching_lines(spark.createDataFrame([], BOXSCORE_PAGES).repartition(2))
+    assert lines._jdf.queryExecution().optimizedPlan().toString().count("<td") == 1

@@ -234,8 +234,9 @@ def _tiled(docs: DataFrame, blocks: DataFrame, size: int, percent: int, key: str
 
 
 def candidate_blocks(texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """(set1, block): sets that share a bucket, directly or through others. Each
-    bucket links its sets in a row; they are never paired.
+    """(set1, block): sets that share a bucket, directly or through others. Sets are
+    never paired: each hands the first sets of its buckets to the lowest of them, so
+    that a large group of near copies has about one link a set, not one a bucket.
 
     If a set shares k buckets with any that it is linked with, its k - 1 most common
     ones connect nothing: of the buckets that two linked sets share, the rarest has
@@ -250,8 +251,10 @@ def candidate_blocks(texts: DataFrame, size: int, percent: int) -> DataFrame:
     shared = durable(marked.filter("low < high and (before is null or before < set1)").select("bucket", "set1", "level", "sets"))
     common_first = Window.partitionBy("set1", "level").orderBy(F.desc("sets"), "bucket")
     kept = shared.withColumn("place", F.row_number().over(common_first)).filter("place >= (level & 4294967295)")
-    links = kept.select("set1", before.alias("before")).filter("before is not null")
-    return components(links, "before", "set1").select(F.col("id").alias("set1"), F.col("component").alias("block"))
+    firsts = kept.select("set1", F.min("set1").over(everyone).alias("first"))
+    firsts = firsts.withColumn("low", F.min("first").over(Window.partitionBy("set1")))
+    links = firsts.select("low", F.explode(F.array("set1", "first")).alias("other"))
+    return components(links, "low", "other").select(F.col("id").alias("set1"), F.col("component").alias("block"))
 
 
 def linked_pairs(docs: DataFrame, blocks: DataFrame, size: int, percent: int, key: str, text: str) -> DataFrame:

@@ -85,6 +85,27 @@ def test_a_common_passage_does_not_join_all_texts_into_one_block(spark):
     assert {(r.doc, r.component_id) for r in similar_groups(docs).collect()} == {(i, i - i % 2) for i in range(200)}
 
 
+def test_a_large_group_has_few_links(spark, monkeypatch):
+    """Made-up words: near copies of one text, each with two words of its own."""
+    dice, counts = random.Random(5), []
+    base, rows = [f"w{i}" for i in range(300)], []
+    for i in range(400):
+        text = list(base)
+        for at in dice.sample(range(300), 2):
+            text[at] = f"x{dice.randrange(3)}"
+        rows.append((i, " ".join(text)))
+    joined = ngram_join.components
+
+    def counted(links, a="a", b="b"):
+        counts.append(links.select(a, b).filter(f"{a} != {b}").distinct().count())
+        return joined(links, a, b)
+
+    monkeypatch.setattr(ngram_join, "components", counted)
+    blocks = candidate_blocks(spark.createDataFrame(rows, "doc_id long, text string"), 5, 80)
+    assert [r["count"] for r in blocks.groupBy("block").count().collect()] == [len({t for _, t in rows})]
+    assert counts[0] < 2 * len(rows)
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = [(1, "a b c d e f g h"), (2, "A b c d e f g h"), (3, None), (4, None), (5, "other words stand here now")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")

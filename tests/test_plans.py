@@ -1,11 +1,12 @@
 """Plans stay JVM-side and read only the columns they need."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from firstpitch.operators.rates import leaderboard
 from firstpitch.plans import jobs
 from firstpitch.sources.boxscore_html import parse_boxscore_pages, parse_pages
-from firstpitch.sources.tables import read_table
+from firstpitch.sources.tables import read_table, spread
 
 
 def _plan(df) -> str:
@@ -40,6 +41,15 @@ def test_parser_is_jvm_side(spark, small_dir):
     assert "EvalPython" not in plan and "MapInPandas" not in plan
 
 
+def test_a_large_file_is_parsed_by_many_tasks(spark, tmp_path):
+    for rows, path in ((25_000, f"{tmp_path}/large"), (500, f"{tmp_path}/small")):
+        spark.range(0, rows, 1, 1).write.parquet(path)
+        pages = spread(spark.read.parquet(path), "id")
+        sizes = [r["count"] for r in pages.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == rows == pages.distinct().count() and max(sizes) <= 10_000
+        assert len(sizes) == 1 or rows == 25_000
+
+
 def test_duplicate_audit_never_reads_html(spark, small_dir):
     plan = jobs.duplicate_pages(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "html" not in plan.split("ReadSchema:")[1].split("\n")[0]

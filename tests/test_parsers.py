@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from firstpitch.sources.boxscore_html import boxscore_rejects, parse_boxscore_pages
+from firstpitch.sources.boxscore_html import boxscore_rejects, parse_boxscore_pages, with_visible_part
 from firstpitch.sources.scoreboard import scoreboard_games, scoreboard_rejects
 from firstpitch.sources.starter_grid import normalize_starters, starter_grid_blocks
 from firstpitch.sources.tables import BOXSCORE_PAGES, read_table
@@ -83,6 +83,35 @@ def test_invented_pages(spark):
     assert [r.n_team_names for r in boxscore_rejects(pages).collect()] == [1]
 
 
+def test_only_the_part_of_a_page_that_matters_is_parsed(spark):
+    # Made-up pages for the test: players' tables below the linescore, which need no
+    # parsing, and pages where something below it does matter.
+    names = '<h2 class="ScoreCell__TeamName">Aces</h2><h2 class="ScoreCell__TeamName">Bees</h2>'
+    score = '<div class="Gamestrip__Score">3</div>'
+    innings = "<tr><td>A</td><td>2</td></tr>"
+    line = f'<table class="Table Table--align-center"><thead><tr><th></th><th>1</th></tr></thead><tbody>{innings * 2}</tbody></table>'
+    players = "<table><tr><td>B. Unt</td></tr></table>" * 50
+    pages = [
+        names + score + line + players,
+        score + line + players + names,
+        names + line + players + score,
+        players + names + score + line,
+        f"<!-- {names}{line} -->{names}{score}{line}{players}",
+        f"<!-- {line}{players} -->{names}{score}",
+        f'{names}{line.replace("</tbody>", "</tbody><script>")}</script></table>{players}',
+        f'{names}<div class="Gamestrip__Score">4{line}5</div>{players}',
+        names + score + players,
+    ]
+    rows = [(i, i, dt.date(2026, 8, 1), dt.datetime(2026, 8, 1), "", page) for i, page in enumerate(pages)]
+    df = spark.createDataFrame(rows, BOXSCORE_PAGES)
+    part = {r["page_id"]: r["_page"] for r in with_visible_part(df).collect()}
+    assert part[0] == names + score + line
+    got = {r["page_id"]: r for r in parse_boxscore_pages(df).collect()}
+    for i, page in enumerate(pages):
+        want = parse_page(page)
+        assert {f: got[i][f] for f in FIELDS} == {f: want[f] for f in FIELDS}, i
+
+
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_scoreboards_match_reference(spark, request, which):
     folder = request.getfixturevalue(which)

@@ -36,6 +36,11 @@ def test_comments_are_stripped_once(spark, small_dir):
     assert parsed._jdf.queryExecution().optimizedPlan().toString().count("<!--") == 1
 
 
+def test_an_inning_is_looked_up_once(spark, small_dir):
+    parsed = parse_pages(read_table(spark, small_dir, "boxscore_pages"))
+    assert parsed._jdf.queryExecution().optimizedPlan().toString().count("array_position") == 2  # one for each side
+
+
 def test_stored_innings_are_read_by_one_expression_a_side(spark, small_dir):
     games = jobs.stored_games(spark, small_dir)
     assert games._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 2

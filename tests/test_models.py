@@ -36,6 +36,14 @@ def test_models_learn_separable_labels_and_reload(spark):
         assert a == b
 
 
+def test_training_rows_are_dealt_to_all_cores(spark):
+    for rows, tasks in ((500, 1), (12_000, 3)):
+        dealt = M.dealt(spark.range(0, rows, 1, 1).withColumnRenamed("id", "game_id"), rows)
+        parts = dealt.rdd.map(lambda r: r.game_id).glom().collect()
+        assert len(parts) == tasks and all(parts) and all(part == sorted(part) for part in parts)
+        assert sorted(game for part in parts for game in part) == list(range(rows))
+
+
 def test_metrics_and_confusion_matrix(spark):
     rows = [(1, 1), (1, 0), (0, 1), (0, 0), (1, 1)]
     df = spark.createDataFrame(rows, "nrfi_hit int, prediction int")
